@@ -11,8 +11,11 @@ session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railspark.operators import model, punctuality, stops
+import datetime as dt
+
+from railspark.operators import distribution, live, model, network, punctuality, quality, reports, routes, stops
 from railspark.session import ensure_utc
 from railspark.sources import landing, tables
 
@@ -117,3 +120,374 @@ def station_punctuality(spark: SparkSession, data_dir: str, min_stops: int = pun
 def daily_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold daily punctuality."""
     return punctuality.daily_punctuality(fact(spark, data_dir))
+
+
+def station_daily(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
+    """Punctuality of one station, or all, by service day."""
+    return punctuality.station_daily(fact(spark, data_dir), station)
+
+
+def overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of all observed stops."""
+    return punctuality.overview(fact(spark, data_dir))
+
+
+def category_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily punctuality by train category."""
+    return punctuality.category_punctuality(fact(spark, data_dir, carry={"trainCategory": "train_category"}))
+
+
+def operator_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality by operator and train type."""
+    return punctuality.operator_punctuality(
+        fact(spark, data_dir, carry={"operatorShortCode": "operator", "trainType": "train_type"})
+    )
+
+
+def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality by each run's origin and destination."""
+    return punctuality.route_punctuality(fact(spark, data_dir), live.run_summary(current(spark, data_dir)))
+
+
+def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commercial stops by station and Helsinki hour of the scheduled time."""
+    return punctuality.station_hourly_profile(fact(spark, data_dir))
+
+
+def station_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold station table with first and last measured day."""
+    f = fact(spark, data_dir)
+    gold = punctuality.station_punctuality(f, station_dimension(spark, data_dir))
+    return reports.station_date_range(gold, f)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def gold_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.station_punctuality(fact(spark, data_dir), station_dimension(spark, data_dir))
+
+
+def network_kpis(spark: SparkSession, data_dir: str, target: float = reports.DEFAULT_TARGET) -> DataFrame:
+    """Headline figures over the daily table."""
+    return reports.network_kpis(daily_punctuality(spark, data_dir), target)
+
+
+def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday profile of the daily table."""
+    return reports.weekday_profile(daily_punctuality(spark, data_dir))
+
+
+def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trend columns in date order."""
+    return reports.daily_trend(daily_punctuality(spark, data_dir))
+
+
+def station_report(
+    spark: SparkSession, data_dir: str, min_stops: int = reports.REPORT_MIN_STOPS, require_coords: bool = True
+) -> DataFrame:
+    """Stations with at least the report floor of stops, best first."""
+    return reports.station_report(gold_stations(spark, data_dir), min_stops, require_coords)
+
+
+def best_stations(spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_N) -> DataFrame:
+    """The n most punctual report stations."""
+    return reports.best_stations(station_report(spark, data_dir), n)
+
+
+def worst_stations(
+    spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_N, min_stops: int = reports.REPORT_MIN_STOPS
+) -> DataFrame:
+    """The n least punctual report stations."""
+    return reports.worst_stations(station_report(spark, data_dir, min_stops), n)
+
+
+def station_labels(spark: SparkSession, data_dir: str, min_stops: int = reports.REPORT_MIN_STOPS) -> DataFrame:
+    """'Name (CODE)' labels of stations with enough stops."""
+    return reports.station_labels(gold_stations(spark, data_dir), min_stops)
+
+
+def station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code-to-name pairs of the gold station table."""
+    return reports.station_names(gold_stations(spark, data_dir))
+
+
+def busiest_station(spark: SparkSession, data_dir: str) -> str | None:
+    """The station with the most uncancelled measured arrivals (ties to the smaller code)."""
+    row = (
+        model.measured_arrivals(fact(spark, data_dir), exclude_cancelled=True)
+        .groupBy("station_code")
+        .count()
+        .orderBy(F.desc("count"), "station_code")
+        .first()
+    )
+    return row["station_code"] if row else None
+
+
+def station_detail(spark: SparkSession, data_dir: str, station: str | None = None, n: int = reports.DEFAULT_N) -> DataFrame:
+    """Drill-down for one station (default: the busiest one)."""
+    station = station if station is not None else busiest_station(spark, data_dir)
+    f = fact(spark, data_dir)
+    return reports.station_detail(f, punctuality.station_punctuality(f, station_dimension(spark, data_dir)), station, n)
+
+
+# ---------------------------------------------------------------- distribution
+
+
+def delay_sample(spark: SparkSession, data_dir: str, lo: int = distribution.DEFAULT_LO, hi: int = distribution.DEFAULT_HI) -> DataFrame:
+    """Observed arrival delays in the trimmed range."""
+    return distribution.delay_sample(fact(spark, data_dir), lo, hi)
+
+
+def delay_stats(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
+    """Median, p95 and share over the threshold of the trimmed delays."""
+    return distribution.delay_stats(delay_sample(spark, data_dir), threshold)
+
+
+def delay_histogram(spark: SparkSession, data_dir: str, bins: int = distribution.DEFAULT_BINS) -> DataFrame:
+    """Equal-width histogram of the trimmed delays."""
+    return distribution.delay_histogram(delay_sample(spark, data_dir), bins)
+
+
+def delay_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative distribution of the trimmed delays."""
+    return distribution.delay_cdf(delay_sample(spark, data_dir))
+
+
+def sampled_delay_histogram(
+    spark: SparkSession, data_dir: str, fraction: float = distribution.DEFAULT_FRACTION, seed: int = distribution.DEFAULT_SEED
+) -> DataFrame:
+    """Per-minute delay counts estimated from a seeded sample."""
+    return distribution.sampled_delay_histogram(delay_sample(spark, data_dir), fraction, seed)
+
+
+def approx_station_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delay percentiles per station."""
+    return distribution.approx_station_delay_quantiles(measured_arrivals(spark, data_dir, exclude_cancelled=True))
+
+
+def approx_daily_distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct runs per day."""
+    return distribution.approx_daily_distinct_runs(measured_arrivals(spark, data_dir))
+
+
+# ---------------------------------------------------------------- live view
+
+
+def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.current_runs(current_day_runs(spark, data_dir))
+
+
+def current_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each run, flat view."""
+    return landing.with_stop_count(current(spark, data_dir))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, origin, destination and Helsinki arrival per run."""
+    return live.run_summary(current(spark, data_dir)).select(
+        "departureDate", "trainNumber", "trainType", "label", "origin", "destination", "arrival"
+    )
+
+
+def running_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs under way."""
+    return live.running_trains(current(spark, data_dir))
+
+
+def worst_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worst observed delay, its station and cause per run."""
+    return live.worst_delay(current(spark, data_dir))
+
+
+def cause_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.cause_codes(tables.cause_categories(spark, data_dir), tables.cause_details(spark, data_dir))
+
+
+def read_cause_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both cause lookups as one code-to-name table."""
+    return cause_codes(spark, data_dir)
+
+
+def resolve_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the cause code pairs found on stops."""
+    return live.resolve_causes(current(spark, data_dir), cause_codes(spark, data_dir))
+
+
+def resolve_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display names of station codes used by runs."""
+    return live.resolve_station_names(current(spark, data_dir), station_names(spark, data_dir))
+
+
+def disruptions(spark: SparkSession, data_dir: str, min_delay: int = live.DEFAULT_MIN_DELAY) -> DataFrame:
+    """The disruption board per day."""
+    return live.disruptions(current(spark, data_dir), cause_codes(spark, data_dir), station_names(spark, data_dir), min_delay)
+
+
+def disruption_status(
+    spark: SparkSession,
+    data_dir: str,
+    severe_delay: int = live.DEFAULT_SEVERE_DELAY,
+    alert_count: int = live.DEFAULT_ALERT_COUNT,
+) -> DataFrame:
+    """Severe and mild disruptions and status per day."""
+    return live.disruption_status(disruptions(spark, data_dir), current(spark, data_dir), severe_delay, alert_count)
+
+
+def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station metadata unchanged."""
+    return tables.stations(spark, data_dir)
+
+
+def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located positions with latitude and longitude."""
+    ensure_utc(spark)
+    return live.read_positions(tables.train_positions(spark, data_dir))
+
+
+def speed_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed band of each located position."""
+    return live.speed_band(read_positions(spark, data_dir))
+
+
+def live_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every located position labelled with its run."""
+    return live.live_trains(
+        read_positions(spark, data_dir), live.run_summary(current(spark, data_dir)), station_names(spark, data_dir)
+    )
+
+
+def filter_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains located and moving per snapshot."""
+    return live.filter_live(live_trains(spark, data_dir))
+
+
+def orphan_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions without a run on their Helsinki day."""
+    ensure_utc(spark)
+    return live.orphan_positions(tables.train_positions(spark, data_dir), current(spark, data_dir))
+
+
+def train_number_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, cancellations and final-stop punctuality per train number."""
+    return live.train_number_history(current(spark, data_dir))
+
+
+# ---------------------------------------------------------------- routes
+
+
+def station_coords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station codes with usable coordinates."""
+    return routes.station_coords(tables.stations(spark, data_dir))
+
+
+def first_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First commercial call per run and station."""
+    return routes.first_calls(current(spark, data_dir))
+
+
+def locate_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First calls with coordinates."""
+    return routes.locate_stops(first_calls(spark, data_dir), station_coords(spark, data_dir)).select(
+        "departureDate",
+        "trainNumber",
+        "stationShortCode",
+        "stop_seq",
+        "type",
+        "scheduledTime",
+        "actualTime",
+        "differenceInMinutes",
+        "latitude",
+        "longitude",
+    )
+
+
+def route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered located stops of passenger runs."""
+    return routes.route_stops(current(spark, data_dir), station_coords(spark, data_dir), station_names(spark, data_dir))
+
+
+def delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route stops per day and delay band."""
+    return routes.delay_band(route_stops(spark, data_dir))
+
+
+def route_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered map path per passenger run."""
+    return routes.route_path(route_stops(spark, data_dir))
+
+
+def delay_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay gained per line segment."""
+    return routes.delay_buildup(current(spark, data_dir))
+
+
+def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected pieces of the network seen in routes."""
+    return network.network_components(current(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows failing a not-null key check."""
+    return quality.check_not_null(fact(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop ids repeated among valid stops before deduplication."""
+    return quality.check_unique(valid_rows(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops with an unknown stop type."""
+    return quality.check_accepted_values(fact(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose run key is missing from the train dimension."""
+    return quality.check_relationships(fact(spark, data_dir), dim_trains(spark, data_dir))
+
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact station codes missing from the station dimension."""
+    return quality.station_coverage(fact(spark, data_dir), station_dimension(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def validate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of every landed run file."""
+    ensure_utc(spark)
+    return quality.validate_run_files(tables.train_runs(spark, data_dir))
+
+
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run records landed in a later day's file."""
+    ensure_utc(spark)
+    return quality.late_landings(tables.train_runs(spark, data_dir))
+
+
+def range_volume_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low-volume days and implausible delays per day."""
+    return quality.range_volume_checks(daily_punctuality(spark, data_dir), fact(spark, data_dir))
+
+
+# ---------------------------------------------------------------- landing listing
+
+
+def select_days(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    """The run file to process per folder and day."""
+    ensure_utc(spark)
+    return landing.select_days(tables.landed_files(spark, data_dir), day)
+
+
+def load_plan(spark: SparkSession, data_dir: str, as_of: dt.datetime = landing.DEFAULT_AS_OF, days_back: int = 7, ttl_days: int = 14, day=None) -> DataFrame:
+    """Missing, stale or fresh status of each wanted day."""
+    ensure_utc(spark)
+    return landing.load_plan(tables.landed_files(spark, data_dir), as_of, days_back, ttl_days, day)
+
+
+def expired_inputs(spark: SparkSession, data_dir: str, as_of: dt.datetime = landing.DEFAULT_AS_OF, ttl_days: int = 14, station_ttl_days: int = 30) -> DataFrame:
+    """Landed JSON files past their lifetime."""
+    ensure_utc(spark)
+    return landing.expired_inputs(tables.landed_files(spark, data_dir), as_of, ttl_days, station_ttl_days)

@@ -18,6 +18,7 @@ from railspark.functions import (
     pct,
     punctuality_measures,
 )
+from railspark.functions.labels import train_key
 from railspark.functions.times import iso_weekday
 from railspark.operators.model import (
     DIM_STATIONS_SQL,
@@ -171,6 +172,50 @@ def operator_punctuality(attributed: DataFrame) -> DataFrame:
     )
 
 
+def route_punctuality(fact: DataFrame, summary: DataFrame) -> DataFrame:
+    """Punctuality of measured arrivals grouped by each run's origin and destination.
+
+    The route is a per-run attribute; the fact is joined to the run summary
+    on the run key (a shuffle join, both sides growing with the data).
+    """
+    arrivals = measured_arrivals(fact, exclude_cancelled=False)
+    runs = summary.select(
+        train_key(F.col("trainNumber"), F.to_date("departureDate")).alias("train_key"), "origin", "destination"
+    )
+    m = punctuality_measures(F.col("is_late"), F.col("difference_minutes"))
+    return (
+        arrivals.join(runs, "train_key", "inner")
+        .groupBy("origin", "destination")
+        .agg(F.count_distinct("train_key").alias("runs"), *m)
+        .select(
+            "origin",
+            "destination",
+            "runs",
+            "stops",
+            F.col("on_time"),
+            F.col("late"),
+            "punctuality_pct",
+            "avg_delay_minutes",
+        )
+    )
+
+
+def station_hourly_profile(fact: DataFrame) -> DataFrame:
+    """Commercial stops by station and Helsinki hour of the scheduled time."""
+    calls = fact.where((F.col("commercial_stop") == F.lit(True)) & F.col("scheduled_time").isNotNull())
+    observed = F.col("actual_time").isNotNull()
+    observed_delay = F.when(observed, F.col("difference_minutes"))
+    late = count_where(F.col("is_late"))
+    n_observed = count_where(observed)
+    return calls.groupBy("station_code", F.hour(local_time(F.col("scheduled_time"))).alias("hour")).agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.count_distinct("departure_date").alias("days"),
+        n_observed.alias("observed"),
+        F.median(observed_delay).cast("double").alias("median_delay"),
+        pct(late, n_observed).alias("late_pct"),
+    )
+
+
 # Reference SQL (DuckDB).
 
 _MEASURES = """
