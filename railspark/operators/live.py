@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.functions import count_where, is_observed, iso_instant, local_day, local_hhmm, train_label
+from railspark.operators.model import MEASURED_ARRIVALS_SQL
+from railspark.operators.punctuality import PUNCTUALITY_MEASURES_SQL
+from railspark.operators.reports import STATION_NAMES_SQL
 from railspark.plans.sizing import lookup
+from railspark.sources.landing import READ_RUNS_SQL
 
 DEFAULT_MIN_DELAY = 10
 DEFAULT_SEVERE_DELAY = 30
@@ -355,3 +359,229 @@ def train_number_history(current: DataFrame, threshold: int = 3) -> DataFrame:
             F.round("_avg", 2).alias("avg_final_delay"),
         )
     )
+
+
+# Reference SQL (DuckDB).
+
+OBSERVED_SQL = (
+    "regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?"
+    "(Z|[+-][0-9]{{2}}:[0-9]{{2}})') AND try_cast({c} AS TIMESTAMPTZ) IS NOT NULL"
+)
+ISO_TS_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?"
+    "(Z|[+-][0-9]{{2}}:[0-9]{{2}})') THEN try_cast({c} AS TIMESTAMPTZ) END"
+)
+HHMM_SQL = "strftime(timezone('Europe/Helsinki', {ts}), '%H:%M')"
+
+# Latest version of each run, nested.
+CURRENT_RUNS_NESTED_SQL = f"""
+SELECT * FROM ({READ_RUNS_SQL})
+WHERE departureDate IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY trainNumber, departureDate
+                           ORDER BY version DESC NULLS LAST, landed_at DESC NULLS LAST) = 1
+"""
+
+# Latest version of each run, flat view.
+CURRENT_RUNS_SQL = f"""
+SELECT * EXCLUDE (timeTableRows), CAST(len(timeTableRows) AS INTEGER) AS stop_count
+FROM ({CURRENT_RUNS_NESTED_SQL})
+"""
+
+# Label, origin, destination and Helsinki arrival per run.
+RUN_SUMMARY_SQL = f"""
+SELECT departureDate, trainNumber, trainType,
+       coalesce(trainType, '') || CAST(trainNumber AS VARCHAR) AS label,
+       coalesce(timeTableRows[1].stationShortCode, '') AS origin,
+       coalesce(timeTableRows[-1].stationShortCode, '') AS destination,
+       coalesce({HHMM_SQL.format(ts=ISO_TS_SQL.format(c="timeTableRows[-1].scheduledTime"))}, '') AS arrival
+FROM ({CURRENT_RUNS_NESTED_SQL})
+"""
+
+# Runs with an observed stop whose last stop is not observed.
+RUNNING_TRAINS_SQL = f"""
+SELECT departureDate, trainNumber, coalesce(trainType, '') || CAST(trainNumber AS VARCHAR) AS label,
+       CAST(len(list_filter(timeTableRows, lambda s: {OBSERVED_SQL.format(c="s.actualTime")})) AS INTEGER) AS observed_stops,
+       CAST(len(timeTableRows) AS INTEGER) AS stops
+FROM ({CURRENT_RUNS_NESTED_SQL})
+WHERE len(list_filter(timeTableRows, lambda s: {OBSERVED_SQL.format(c="s.actualTime")})) > 0
+  AND NOT coalesce({OBSERVED_SQL.format(c="timeTableRows[-1].actualTime")}, false)
+"""
+
+# Worst delay per run: keep the stops above every earlier observed delay (and 0),
+# the last of them gives the station; the last of them with a cause gives the cause.
+WORST_DELAY_SQL = f"""
+WITH runs AS ({CURRENT_RUNS_NESTED_SQL}),
+stops AS (
+    SELECT departureDate, trainNumber, s, i
+    FROM (SELECT departureDate, trainNumber, unnest(timeTableRows) AS s,
+                 unnest(range(len(timeTableRows))) AS i FROM runs)
+    WHERE {OBSERVED_SQL.format(c="s.actualTime")}
+),
+marked AS (
+    SELECT *, coalesce(s.differenceInMinutes, 0) AS d,
+           greatest(0, coalesce(max(coalesce(s.differenceInMinutes, 0)) OVER (
+               PARTITION BY departureDate, trainNumber ORDER BY i
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS before
+    FROM stops
+),
+peaks AS (SELECT * FROM marked WHERE d > before),
+agg AS (
+    SELECT departureDate, trainNumber, max(d) AS max_delay,
+           arg_max(s.stationShortCode, i) AS worst_station,
+           arg_max(coalesce(s.causes[1].categoryCode, ''), i) FILTER (WHERE len(s.causes) > 0) AS cause_category,
+           arg_max(coalesce(s.causes[1].detailedCategoryCode, ''), i) FILTER (WHERE len(s.causes) > 0) AS cause_detail
+    FROM peaks GROUP BY ALL
+)
+SELECT r.departureDate, r.trainNumber, CAST(coalesce(a.max_delay, 0) AS INTEGER) AS max_delay,
+       CASE WHEN a.max_delay IS NULL THEN '' ELSE a.worst_station END AS worst_station,
+       coalesce(a.cause_category, '') AS cause_category, coalesce(a.cause_detail, '') AS cause_detail
+FROM runs r LEFT JOIN agg a USING (departureDate, trainNumber)
+"""
+
+# Both cause lookups as one table.
+READ_CAUSE_CODES_SQL = """
+SELECT 'category' AS level, categoryCode AS code, categoryName AS name FROM cause_categories
+UNION ALL
+SELECT 'detail' AS level, detailedCategoryCode AS code, detailedCategoryName AS name FROM cause_details
+"""
+
+_CAUSE_NAME = """
+coalesce(CASE WHEN d.detailedCategoryName <> '' THEN d.detailedCategoryName END,
+         CASE WHEN c.categoryCode IS NOT NULL THEN coalesce(c.categoryName, '') END, '')
+"""
+
+# Names of every cause code pair found on stops of current runs.
+RESOLVE_CAUSES_SQL = f"""
+WITH pairs AS (
+    SELECT DISTINCT c.categoryCode, c.detailedCategoryCode
+    FROM (SELECT unnest(s.causes) AS c
+          FROM (SELECT unnest(timeTableRows) AS s FROM ({CURRENT_RUNS_NESTED_SQL})))
+)
+SELECT p.categoryCode, p.detailedCategoryCode, {_CAUSE_NAME} AS cause_name
+FROM pairs p
+LEFT JOIN cause_categories c ON c.categoryCode = p.categoryCode
+LEFT JOIN cause_details d ON d.detailedCategoryCode = p.detailedCategoryCode
+"""
+
+# Display names of the station codes used by current runs.
+RESOLVE_STATION_NAMES_SQL = f"""
+WITH codes AS (
+    SELECT DISTINCT s.stationShortCode AS station_code
+    FROM (SELECT unnest(timeTableRows) AS s FROM ({CURRENT_RUNS_NESTED_SQL}))
+    WHERE s.stationShortCode IS NOT NULL
+),
+names AS (SELECT * FROM ({STATION_NAMES_SQL}) WHERE station_name IS NOT NULL)
+SELECT c.station_code, coalesce(n.station_name, c.station_code) AS display_name
+FROM codes c LEFT JOIN names n USING (station_code)
+"""
+
+# The disruption board: running runs with a worst delay of at least 10 minutes.
+DISRUPTIONS_SQL = f"""
+WITH names AS (SELECT * FROM ({STATION_NAMES_SQL}) WHERE station_name IS NOT NULL),
+b AS (
+    SELECT r.departureDate, r.trainNumber, s.label, w.max_delay AS delay_minutes,
+           w.cause_category, w.cause_detail, w.worst_station, s.origin, s.destination
+    FROM ({RUNNING_TRAINS_SQL}) r
+    JOIN ({WORST_DELAY_SQL}) w USING (departureDate, trainNumber)
+    JOIN ({RUN_SUMMARY_SQL}) s USING (departureDate, trainNumber)
+    WHERE w.max_delay >= 10
+)
+SELECT b.departureDate, b.trainNumber, b.label, b.delay_minutes, {_CAUSE_NAME} AS cause, b.worst_station,
+       coalesce(o.station_name, b.origin) AS origin, coalesce(t.station_name, b.destination) AS destination
+FROM b
+LEFT JOIN cause_categories c ON c.categoryCode = b.cause_category
+LEFT JOIN cause_details d ON d.detailedCategoryCode = b.cause_detail
+LEFT JOIN names o ON o.station_code = b.origin
+LEFT JOIN names t ON t.station_code = b.destination
+"""
+
+# Severe and mild disruptions and status per day of current runs.
+DISRUPTION_STATUS_SQL = f"""
+WITH days AS (SELECT DISTINCT departureDate FROM ({CURRENT_RUNS_NESTED_SQL})),
+c AS (
+    SELECT departureDate, count(*) FILTER (WHERE delay_minutes >= 30) AS severe,
+           count(*) FILTER (WHERE delay_minutes < 30) AS mild
+    FROM ({DISRUPTIONS_SQL}) GROUP BY departureDate
+)
+SELECT d.departureDate, coalesce(c.severe, 0) AS severe, coalesce(c.mild, 0) AS mild,
+       CASE WHEN coalesce(c.severe, 0) + coalesce(c.mild, 0) = 0 THEN 'ok'
+            WHEN c.severe >= 3 THEN 'alert' ELSE 'warning' END AS status
+FROM days d LEFT JOIN c USING (departureDate)
+"""
+
+# Positions with both coordinates.
+READ_POSITIONS_SQL = """
+SELECT snapshot_file, snapshot_time, trainNumber, speed,
+       location.coordinates[2] AS latitude, location.coordinates[1] AS longitude
+FROM train_positions
+WHERE location.coordinates[1] IS NOT NULL AND location.coordinates[2] IS NOT NULL
+"""
+
+# Speed band of each located position.
+SPEED_BAND_SQL = f"""
+SELECT snapshot_time, trainNumber, speed,
+       CASE WHEN speed IS NULL OR speed < 60 THEN 'slow' WHEN speed < 140 THEN 'medium' ELSE 'fast' END AS band
+FROM ({READ_POSITIONS_SQL})
+"""
+
+# Located positions labelled with the run of their Helsinki day.
+LIVE_TRAINS_SQL = f"""
+WITH names AS (SELECT * FROM ({STATION_NAMES_SQL}) WHERE station_name IS NOT NULL),
+runs AS (
+    SELECT s.trainNumber, CAST(s.departureDate AS DATE) AS day, s.label,
+           coalesce(o.station_name, s.origin) AS origin, coalesce(t.station_name, s.destination) AS destination,
+           s.arrival
+    FROM ({RUN_SUMMARY_SQL}) s
+    LEFT JOIN names o ON o.station_code = s.origin
+    LEFT JOIN names t ON t.station_code = s.destination
+)
+SELECT p.snapshot_time, p.trainNumber, coalesce(r.label, CAST(p.trainNumber AS VARCHAR)) AS label, p.speed,
+       coalesce(r.origin, '') AS origin, coalesce(r.destination, '') AS destination,
+       coalesce(r.arrival, '') AS arrival, p.latitude, p.longitude
+FROM ({READ_POSITIONS_SQL}) p
+LEFT JOIN runs r ON r.trainNumber = p.trainNumber
+                AND r.day = CAST(timezone('Europe/Helsinki', p.snapshot_time) AS DATE)
+"""
+
+# Located and moving trains per snapshot.
+FILTER_LIVE_SQL = f"""
+SELECT snapshot_time, count(*) AS located, count(*) FILTER (WHERE speed > 0) AS moving,
+       count(DISTINCT label) AS labels
+FROM ({LIVE_TRAINS_SQL}) GROUP BY snapshot_time
+"""
+
+# Positions whose train has no current run on the snapshot's Helsinki day.
+ORPHAN_POSITIONS_SQL = f"""
+WITH p AS (SELECT *, CAST(timezone('Europe/Helsinki', snapshot_time) AS DATE) AS day FROM train_positions),
+r AS (SELECT DISTINCT trainNumber, CAST(departureDate AS DATE) AS day FROM ({CURRENT_RUNS_NESTED_SQL}))
+SELECT p.trainNumber, p.day, count(*) AS positions, min(p.snapshot_time) AS first_seen,
+       max(p.snapshot_time) AS last_seen
+FROM p ANTI JOIN r ON r.trainNumber = p.trainNumber AND r.day = p.day
+GROUP BY p.trainNumber, p.day
+"""
+
+# Runs, cancellations and final-stop punctuality per train number.
+TRAIN_NUMBER_HISTORY_SQL = f"""
+WITH f AS (
+    SELECT trainNumber, cancelled,
+           CASE WHEN {OBSERVED_SQL.format(c="timeTableRows[-1].actualTime")}
+                THEN timeTableRows[-1].differenceInMinutes END AS final_delay
+    FROM ({CURRENT_RUNS_NESTED_SQL})
+)
+SELECT trainNumber, count(*) AS runs, count(*) FILTER (WHERE cancelled) AS cancelled_runs,
+       count(final_delay) AS final_observed,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE final_delay <= 3) / nullif(count(final_delay), 0), 1)
+           AS final_on_time_pct,
+       round(avg(final_delay), 2) AS avg_final_delay
+FROM f GROUP BY trainNumber
+"""
+
+# Punctuality by the origin and destination of each run.
+ROUTE_PUNCTUALITY_SQL = f"""
+SELECT s.origin, s.destination, count(DISTINCT a.train_key) AS runs, count(*) AS stops, {PUNCTUALITY_MEASURES_SQL}
+FROM ({MEASURED_ARRIVALS_SQL}) a
+JOIN ({RUN_SUMMARY_SQL}) s
+  ON a.train_key = CAST(s.trainNumber AS VARCHAR) || '_' || s.departureDate
+GROUP BY s.origin, s.destination
+"""
+

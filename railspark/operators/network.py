@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railspark.operators.live import CURRENT_RUNS_NESTED_SQL
 from railspark.session import shared_dir
 
 MAX_ROUNDS = 200
@@ -87,3 +88,27 @@ def network_components(current: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("station_code", F.col("label").alias("component"), "size")
+
+
+# Reference SQL (DuckDB): reachability by recursion, then the smallest code reached.
+NETWORK_COMPONENTS_SQL = f"""
+WITH RECURSIVE runs AS ({CURRENT_RUNS_NESTED_SQL}),
+codes AS (
+    SELECT DISTINCT s.stationShortCode AS code
+    FROM (SELECT unnest(timeTableRows) AS s FROM runs) WHERE s.stationShortCode IS NOT NULL
+),
+links AS (
+    SELECT DISTINCT a, b FROM (
+        SELECT timeTableRows[i].stationShortCode AS a, timeTableRows[i + 1].stationShortCode AS b
+        FROM (SELECT timeTableRows, unnest(range(1, len(timeTableRows))) AS i FROM runs)
+    ) WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b
+),
+edges AS (SELECT a AS src, b AS dst FROM links UNION SELECT b, a FROM links),
+reach(code, other) AS (
+    SELECT code, code FROM codes
+    UNION
+    SELECT r.code, e.dst FROM reach r JOIN edges e ON e.src = r.other
+),
+comp AS (SELECT code, min(other) AS component FROM reach GROUP BY code)
+SELECT code AS station_code, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

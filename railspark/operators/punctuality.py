@@ -27,6 +27,7 @@ from railspark.operators.model import (
     MEASURED_UNCANCELLED_ARRIVALS_SQL,
     measured_arrivals,
 )
+from railspark.operators.stops import DEDUPE_STOPS_SQL
 from railspark.plans.sizing import lookup
 
 DEFAULT_MIN_STOPS = 10
@@ -218,7 +219,7 @@ def station_hourly_profile(fact: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
-_MEASURES = """
+PUNCTUALITY_MEASURES_SQL = """
 count(*) FILTER (WHERE is_late = false) AS on_time,
 count(*) FILTER (WHERE is_late) AS late,
 round(100.0::DOUBLE * count(*) FILTER (WHERE is_late = false) / count(*), 1) AS punctuality_pct,
@@ -273,3 +274,50 @@ SELECT count(DISTINCT departure_date) AS days, count(DISTINCT train_key) AS runs
        round(avg(CASE WHEN difference_minutes > 0 THEN difference_minutes END), 1) AS avg_delay_minutes
 FROM ({FACT_STOPS_SQL}) WHERE actual_time IS NOT NULL
 """
+
+_FACT_WITH_RUN = f"""
+SELECT f.*, d.trainCategory AS train_category, d.operatorShortCode AS operator, d.trainType AS train_type
+FROM ({DEDUPE_STOPS_SQL}) d,
+     LATERAL (SELECT CAST(d.trainNumber AS VARCHAR) || '_' || strftime(d.departureDate, '%Y-%m-%d') AS train_key) k,
+     LATERAL (
+        SELECT k.train_key || '_' || d.stationShortCode || '_' || d.type AS stop_id, k.train_key,
+               d.stationShortCode AS station_code, d.departureDate AS departure_date, d.type AS stop_type,
+               d.actualTime AS actual_time, d.differenceInMinutes AS difference_minutes, d.cancelled,
+               d.commercialStop AS commercial_stop,
+               CASE WHEN d.actualTime IS NOT NULL AND d.differenceInMinutes IS NOT NULL
+                    THEN d.differenceInMinutes > 3 END AS is_late) f
+WHERE f.actual_time IS NOT NULL AND f.commercial_stop AND f.stop_type = 'ARRIVAL'
+"""
+
+# Daily punctuality by train category.
+CATEGORY_PUNCTUALITY_SQL = f"""
+SELECT departure_date, train_category, count(DISTINCT train_key) AS trains, count(*) AS stops, {PUNCTUALITY_MEASURES_SQL}
+FROM ({_FACT_WITH_RUN}) GROUP BY departure_date, train_category
+"""
+
+# Punctuality by operator and train type.
+OPERATOR_PUNCTUALITY_SQL = f"""
+SELECT operator, train_type, count(DISTINCT train_key) AS trains, count(*) AS stops, {PUNCTUALITY_MEASURES_SQL}
+FROM ({_FACT_WITH_RUN}) GROUP BY operator, train_type
+"""
+
+# Commercial stops by station and Helsinki hour.
+STATION_HOURLY_PROFILE_SQL = f"""
+SELECT station_code, CAST(hour(timezone('Europe/Helsinki', scheduled_time)) AS INTEGER) AS hour,
+       count(*) AS stops, count(DISTINCT departure_date) AS days,
+       count(*) FILTER (WHERE actual_time IS NOT NULL) AS observed,
+       CAST(quantile_cont(difference_minutes, 0.5) FILTER (WHERE actual_time IS NOT NULL) AS DOUBLE) AS median_delay,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE is_late)
+             / nullif(count(*) FILTER (WHERE actual_time IS NOT NULL), 0), 1) AS late_pct
+FROM ({FACT_STOPS_SQL})
+WHERE commercial_stop AND scheduled_time IS NOT NULL
+GROUP BY ALL
+"""
+
+# Gold station table with first and last measured day.
+STATION_DATE_RANGE_SQL = f"""
+SELECT g.*, r.first_date, r.last_date
+FROM ({STATION_PUNCTUALITY_SQL}) g
+LEFT JOIN (SELECT station_code, min(departure_date) AS first_date, max(departure_date) AS last_date
+           FROM ({MEASURED_UNCANCELLED_ARRIVALS_SQL}) GROUP BY station_code) r USING (station_code)
+"""

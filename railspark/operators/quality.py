@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.functions import count_where, iso_instant, lenient_day, run_file_day, stop_id, train_key
+from railspark.operators.model import DIM_STATIONS_SQL, DIM_TRAINS_SQL, FACT_STOPS_SQL
+from railspark.operators.punctuality import DAILY_PUNCTUALITY_SQL
+from railspark.operators.stops import VALID_STOPS_SQL
 from railspark.plans.sizing import lookup
 
 STOP_TYPES = ["ARRIVAL", "DEPARTURE"]
@@ -262,3 +265,93 @@ def enforce(report: DataFrame) -> list:
         detail = ", ".join(f"{r['table_name']}.{r['column_name']} {r['check_name']}={r['failures']}" for r in failed)
         raise QualityCheckFailed(f"{len(failed)} data checks failed: {detail}")
     return rows
+
+
+# Reference SQL (DuckDB).
+
+# Fact rows with a NULL key column, one row per failing column.
+CHECK_NOT_NULL_SQL = f"""
+SELECT failed_column, train_key, station_code, stop_type, stop_id FROM (
+    SELECT 'stop_id' AS failed_column, * FROM ({FACT_STOPS_SQL}) WHERE stop_id IS NULL
+    UNION ALL SELECT 'stop_type', * FROM ({FACT_STOPS_SQL}) WHERE stop_type IS NULL
+    UNION ALL SELECT 'train_key', * FROM ({FACT_STOPS_SQL}) WHERE train_key IS NULL
+    UNION ALL SELECT 'station_code', * FROM ({FACT_STOPS_SQL}) WHERE station_code IS NULL
+)
+"""
+
+# Stop ids repeated among valid stops.
+CHECK_UNIQUE_SQL = f"""
+SELECT stop_id, count(*) AS occurrences FROM (
+    SELECT CAST(trainNumber AS VARCHAR) || '_' || strftime(departureDate, '%Y-%m-%d') || '_'
+           || stationShortCode || '_' || type AS stop_id
+    FROM ({VALID_STOPS_SQL})
+) WHERE stop_id IS NOT NULL GROUP BY stop_id HAVING count(*) > 1
+"""
+
+# Stops with a stop type outside ARRIVAL and DEPARTURE.
+CHECK_ACCEPTED_VALUES_SQL = f"""
+SELECT stop_id, train_key, station_code, stop_type FROM ({FACT_STOPS_SQL})
+WHERE stop_type IS NOT NULL AND stop_type NOT IN ('ARRIVAL', 'DEPARTURE')
+"""
+
+# Fact rows whose run key is missing from the train dimension.
+CHECK_RELATIONSHIPS_SQL = f"""
+SELECT stop_id, train_key, station_code FROM ({FACT_STOPS_SQL}) f
+WHERE train_key IS NOT NULL AND train_key NOT IN (SELECT train_key FROM ({DIM_TRAINS_SQL}))
+"""
+
+# Fact station codes missing from the Finnish station dimension.
+STATION_COVERAGE_SQL = f"""
+SELECT f.station_code, count(*) AS stops,
+       CASE WHEN f.station_code IN (SELECT stationShortCode FROM stations) THEN 'foreign' ELSE 'unknown' END AS kind
+FROM ({FACT_STOPS_SQL}) f
+WHERE f.station_code IS NOT NULL AND f.station_code NOT IN (SELECT station_code FROM ({DIM_STATIONS_SQL}))
+GROUP BY f.station_code
+"""
+
+_FILE_DAY = (
+    "CASE WHEN regexp_full_match(regexp_extract(landed_file, '([^/]*)$', 1), "
+    "'trains_[0-9]{4}-[0-9]{2}-[0-9]{2}([.]v2)?[.]json') "
+    "THEN try_strptime(regexp_extract(landed_file, 'trains_([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d')::DATE END"
+)
+_BAD = (
+    "({c} IS NOT NULL AND NOT coalesce(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:"
+    "[0-9]{{2}}([.][0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})') AND try_cast({c} AS TIMESTAMPTZ) IS NOT NULL, false))"
+)
+
+# Audit of every landed run file.
+VALIDATE_RUN_FILES_SQL = f"""
+WITH d AS (SELECT landed_file, count(*) AS n FROM (SELECT DISTINCT * FROM train_runs) GROUP BY landed_file)
+SELECT r.landed_file, {_FILE_DAY.replace("landed_file", "r.landed_file")} AS file_day,
+       count(*) AS records, count(*) - any_value(d.n) AS repeated,
+       count(*) FILTER (WHERE departureDate IS NULL) AS null_dates,
+       count(*) FILTER (WHERE departureDate IS NOT NULL AND
+                        coalesce(try_strptime(departureDate, '%Y-%m-%d')::DATE
+                                 <> {_FILE_DAY.replace("landed_file", "r.landed_file")}, true)) AS stray_dates,
+       count(*) FILTER (WHERE len(timeTableRows) = 0) AS empty_runs,
+       CAST(coalesce(sum(len(list_filter(timeTableRows, lambda s: {_BAD.format(c="s.scheduledTime")} OR
+                                                          {_BAD.format(c="s.actualTime")}))), 0) AS BIGINT) AS bad_times
+FROM train_runs r JOIN d USING (landed_file)
+GROUP BY r.landed_file
+"""
+
+# Run records landed in a later day's file.
+LATE_LANDINGS_SQL = f"""
+SELECT landed_file, landed_at, trainNumber, try_strptime(departureDate, '%Y-%m-%d')::DATE AS departureDate, version,
+       CAST(datediff('day', try_strptime(departureDate, '%Y-%m-%d')::DATE, {_FILE_DAY}) AS INTEGER) AS days_late
+FROM train_runs
+WHERE try_strptime(departureDate, '%Y-%m-%d')::DATE < {_FILE_DAY}
+"""
+
+# Low-volume days and delays outside -60..720 per day.
+RANGE_VOLUME_CHECKS_SQL = f"""
+WITH d AS ({DAILY_PUNCTUALITY_SQL}),
+o AS (
+    SELECT departure_date, count(*) AS n FROM ({FACT_STOPS_SQL})
+    WHERE difference_minutes IS NOT NULL AND NOT difference_minutes BETWEEN -60 AND 720 GROUP BY ALL
+)
+SELECT d.departure_date, d.total_trains, d.total_stops,
+       d.total_trains < 0.5 * (SELECT quantile_cont(total_trains, 0.5) FROM d) AS low_volume,
+       coalesce(o.n, 0) AS out_of_range
+FROM d LEFT JOIN o USING (departure_date)
+"""

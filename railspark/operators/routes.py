@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.functions import count_where, is_observed, iso_instant, local_hhmm, train_label
-from railspark.operators.live import display_names
+from railspark.operators.live import HHMM_SQL, ISO_TS_SQL, OBSERVED_SQL, CURRENT_RUNS_NESTED_SQL, display_names
+from railspark.operators.reports import STATION_NAMES_SQL
 from railspark.plans.sizing import lookup
 
 # Passenger train types drawn on the route map.
@@ -177,3 +178,89 @@ def delay_buildup(current: DataFrame, gained: int = 3) -> DataFrame:
             count_where(F.col("gain") >= gained).alias("gained_3"),
         )
     )
+
+
+# Reference SQL (DuckDB).
+
+# Station codes with usable coordinates.
+STATION_COORDS_SQL = """
+SELECT stationShortCode AS station_code, latitude, longitude FROM stations
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0
+"""
+
+_CALLS = f"""
+SELECT departureDate, trainNumber, trainType, s.stationShortCode, CAST(i AS INTEGER) AS stop_seq, s.type,
+       s.scheduledTime, s.actualTime, s.differenceInMinutes
+FROM (SELECT departureDate, trainNumber, trainType, unnest(timeTableRows) AS s,
+             unnest(range(len(timeTableRows))) AS i
+      FROM ({CURRENT_RUNS_NESTED_SQL}))
+WHERE s.commercialStop AND s.stationShortCode IS NOT NULL
+"""
+
+# First commercial call per run and station.
+FIRST_CALLS_SQL = f"""
+SELECT * FROM ({_CALLS})
+QUALIFY row_number() OVER (PARTITION BY departureDate, trainNumber, stationShortCode ORDER BY stop_seq) = 1
+"""
+
+# First calls at stations with usable coordinates.
+LOCATE_STOPS_SQL = f"""
+SELECT f.departureDate, f.trainNumber, f.stationShortCode, f.stop_seq, f.type, f.scheduledTime, f.actualTime,
+       f.differenceInMinutes, c.latitude, c.longitude
+FROM ({FIRST_CALLS_SQL}) f JOIN ({STATION_COORDS_SQL}) c ON c.station_code = f.stationShortCode
+"""
+
+# Ordered located stops of passenger runs.
+ROUTE_STOPS_SQL = f"""
+WITH names AS (SELECT * FROM ({STATION_NAMES_SQL}) WHERE station_name IS NOT NULL),
+l AS (
+    SELECT f.*, c.latitude, c.longitude
+    FROM ({FIRST_CALLS_SQL}) f JOIN ({STATION_COORDS_SQL}) c ON c.station_code = f.stationShortCode
+    WHERE f.trainType IN ('IC', 'S', 'P', 'MUS', 'AE')
+),
+r AS (
+    SELECT l.departureDate, l.trainNumber, coalesce(l.trainType, '') || CAST(l.trainNumber AS VARCHAR) AS label,
+           CAST(row_number() OVER (PARTITION BY l.departureDate, l.trainNumber ORDER BY l.stop_seq) AS INTEGER) AS seq,
+           l.stationShortCode AS station_code, coalesce(n.station_name, l.stationShortCode) AS station_name,
+           l.latitude, l.longitude,
+           {HHMM_SQL.format(ts=ISO_TS_SQL.format(c="l.scheduledTime"))} AS scheduled,
+           {HHMM_SQL.format(ts=ISO_TS_SQL.format(c="l.actualTime"))} AS actual,
+           CAST(coalesce(l.differenceInMinutes, 0) AS INTEGER) AS diff
+    FROM l LEFT JOIN names n ON n.station_code = l.stationShortCode
+)
+SELECT *, actual IS NOT NULL AS is_past,
+       CASE WHEN actual IS NULL THEN 'pending' WHEN diff <= 0 THEN 'on_time' WHEN diff < 10 THEN 'minor'
+            ELSE 'major' END AS band
+FROM r
+"""
+
+# Route stops per day and band.
+DELAY_BAND_SQL = f"""
+SELECT departureDate, band, count(*) AS stops FROM ({ROUTE_STOPS_SQL}) GROUP BY ALL
+"""
+
+# Ordered paths of runs with at least two located stops.
+ROUTE_PATH_SQL = f"""
+SELECT departureDate, trainNumber, label, list([latitude, longitude] ORDER BY seq) AS points,
+       CAST(count(*) AS INTEGER) AS n_points
+FROM ({ROUTE_STOPS_SQL}) GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# Delay gained from a departure to the next arrival, per station pair.
+DELAY_BUILDUP_SQL = f"""
+WITH p AS (
+    SELECT timeTableRows[i] AS a, timeTableRows[i + 1] AS b
+    FROM (SELECT timeTableRows, unnest(range(1, len(timeTableRows))) AS i FROM ({CURRENT_RUNS_NESTED_SQL}))
+),
+g AS (
+    SELECT a.stationShortCode AS from_station, b.stationShortCode AS to_station,
+           b.differenceInMinutes - a.differenceInMinutes AS gain
+    FROM p
+    WHERE a.type = 'DEPARTURE' AND b.type = 'ARRIVAL'
+      AND {OBSERVED_SQL.format(c="a.actualTime")} AND {OBSERVED_SQL.format(c="b.actualTime")}
+      AND a.differenceInMinutes IS NOT NULL AND b.differenceInMinutes IS NOT NULL
+)
+SELECT from_station, to_station, count(*) AS segments, avg(gain) AS avg_gain, CAST(max(gain) AS INTEGER) AS max_gain,
+       count(*) FILTER (WHERE gain >= 3) AS gained_3
+FROM g GROUP BY ALL
+"""
