@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 import datetime as dt
 
 from railspark.operators import distribution, live, model, network, punctuality, quality, reports, routes, stops
-from railspark.session import ensure_utc
-from railspark.sources import landing, tables
+from railspark.plans import versions, warehouse
+from railspark.session import ensure_utc, new_output_dir
+from railspark.sources import bronze as bronze_io
+from railspark.sources import landing, staging, tables
 
 # ---------------------------------------------------------------- shared inputs
 
@@ -491,3 +493,124 @@ def expired_inputs(spark: SparkSession, data_dir: str, as_of: dt.datetime = land
     """Landed JSON files past their lifetime."""
     ensure_utc(spark)
     return landing.expired_inputs(tables.landed_files(spark, data_dir), as_of, ttl_days, station_ttl_days)
+
+
+# ---------------------------------------------------------------- storage
+#
+# These jobs store data.  Each writes under a new folder inside the
+# session's shared checkpoint folder and returns what it reads back.
+
+
+def _warehouse(spark: SparkSession, name: str) -> warehouse.Warehouse:
+    ensure_utc(spark)
+    return warehouse.Warehouse(spark, new_output_dir(spark, name))
+
+
+def ingest_runs_bronze(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Land the newest run file of each day into day-partitioned bronze."""
+    wh = _warehouse(spark, "bronze")
+    return bronze_io.ingest_runs_bronze(current_day_runs(spark, data_dir), wh.bronze, wh.quarantine, day)
+
+
+def rerun_bronze_day(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Build bronze, then rebuild one day (default: the newest) alone; rows per day after."""
+    wh = _warehouse(spark, "bronze-rerun")
+    runs = current_day_runs(spark, data_dir)
+    bronze_io.ingest_runs_bronze(runs, wh.bronze, wh.quarantine)
+    if day is None:
+        day = runs.agg(F.max("file_day")).first()[0]
+    return bronze_io.rerun_bronze_day(runs, wh.bronze, wh.quarantine, day)
+
+
+def ingest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the station list as one bronze Parquet file."""
+    wh = _warehouse(spark, "stations")
+    return bronze_io.ingest_stations(tables.stations(spark, data_dir), wh.stations)
+
+
+def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land bronze (runs and stations), then scan it back as typed stop rows."""
+    wh = _warehouse(spark, "bronze-read")
+    warehouse.ingest(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir))
+    bronze_io.read_stations_bronze(spark, wh.stations)
+    return bronze_io.read_bronze(spark, wh.bronze)
+
+
+def refresh_raw_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land bronze and rebuild the raw star schema; stored row counts."""
+    wh = _warehouse(spark, "raw")
+    warehouse.ingest(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir))
+    return warehouse.refresh_raw(wh)
+
+
+def publish_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build through silver; the published silver fact read back."""
+    wh = _warehouse(spark, "silver")
+    warehouse.ingest(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir))
+    warehouse.refresh_raw(wh)
+    return warehouse.publish_silver(wh)
+
+
+def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build through gold; stored row counts of both gold tables."""
+    wh = _warehouse(spark, "gold")
+    warehouse.ingest(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir))
+    warehouse.refresh_raw(wh)
+    warehouse.publish_silver(wh)
+    return warehouse.publish_gold(wh)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
+    """The whole batch from landed tables to checked gold; the check report."""
+    wh = _warehouse(spark, "warehouse")
+    if only not in (None, "bronze"):
+        warehouse.build_warehouse(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir), fail=False)
+    return warehouse.build_warehouse(
+        wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir), only=only
+    )
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 27 declared checks on a freshly built warehouse; fails on any failure."""
+    wh = _warehouse(spark, "checks")
+    warehouse.ingest(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir))
+    warehouse.refresh_raw(wh)
+    warehouse.publish_silver(wh)
+    warehouse.publish_gold(wh)
+    return warehouse.run_checks(wh, fail=True)
+
+
+def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then count rows per layer and landed run files."""
+    wh = _warehouse(spark, "layers")
+    warehouse.build_warehouse(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir), fail=False)
+    return warehouse.layer_counts(spark, tables.landed_files(spark, data_dir))
+
+
+def write_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store newest-file run records as JSON per day and read them back."""
+    out = new_output_dir(spark, "staging")
+    staging.write_staging(current_day_runs(spark, data_dir), out)
+    return landing.with_stop_count(staging.read_staging(spark, out))
+
+
+def merge_run_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every landing into a keyed run table; the final table."""
+    ensure_utc(spark)
+    out = new_output_dir(spark, "runs")
+    return landing.with_stop_count(versions.merge_run_versions(tables.train_runs(spark, data_dir), out))
+
+
+def preview_layer(spark: SparkSession, data_dir: str, layer: str = "silver", n: int = 8, columns=None) -> DataFrame:
+    """First rows of bronze (newest day), the raw fact or the silver fact."""
+    frames = {
+        "bronze": lambda: bronze_rows(spark, data_dir),
+        "raw": lambda: raw_fact_stops(spark, data_dir),
+        "silver": lambda: fact(spark, data_dir),
+    }
+    return warehouse.preview_layer(frames[layer](), layer, n, columns)
+
+
+def run_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The newest day's lowest-numbered runs with their first stops."""
+    return live.run_preview(current_day_runs(spark, data_dir), n)

@@ -585,3 +585,46 @@ JOIN ({RUN_SUMMARY_SQL}) s
 GROUP BY s.origin, s.destination
 """
 
+
+
+def run_preview(runs_of_days: DataFrame, n: int = 3) -> DataFrame:
+    """The newest service day's n lowest-numbered runs with their first two stops.
+
+    The newest day is found first (one value), then only that day is read;
+    the n runs are a top-k, and the day's run count joins on the day.
+    """
+    newest = runs_of_days.agg(F.max("file_day")).first()[0]
+    day = runs_of_days.where(F.col("file_day") == F.lit(newest))
+    order = Window.partitionBy("trainNumber").orderBy(F.col("version").desc_nulls_last())
+    best = day.withColumn("_rank", F.row_number().over(order)).where("_rank = 1")
+    first = best.orderBy("trainNumber").limit(n).select(
+        "file_day",
+        "trainNumber",
+        "trainType",
+        "version",
+        F.transform(
+            F.slice("timeTableRows", 1, 2),
+            lambda s: F.struct(
+                s["stationShortCode"].alias("stationShortCode"),
+                s["type"].alias("type"),
+                s["scheduledTime"].alias("scheduledTime"),
+            ),
+        ).alias("first_stops"),
+        F.size("timeTableRows").cast("int").alias("stop_count"),
+    )
+    runs = day.groupBy("file_day").agg(F.count(F.lit(1)).alias("day_runs"))
+    return first.join(runs, "file_day").orderBy("trainNumber")
+
+
+# The newest day's three lowest-numbered runs.
+RUN_PREVIEW_SQL = f"""
+WITH r AS ({READ_RUNS_SQL}),
+d AS (SELECT * FROM r WHERE file_day = (SELECT max(file_day) FROM r)),
+b AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY trainNumber ORDER BY version DESC NULLS LAST) = 1)
+SELECT file_day, trainNumber, trainType, version,
+       list_transform(timeTableRows[1:2], lambda s: {{'stationShortCode': s.stationShortCode, 'type': s.type,
+                                                      'scheduledTime': s.scheduledTime}}) AS first_stops,
+       CAST(len(timeTableRows) AS INTEGER) AS stop_count,
+       (SELECT count(*) FROM d) AS day_runs
+FROM b ORDER BY trainNumber LIMIT 3
+"""
