@@ -76,3 +76,20 @@ def merge_run_versions(runs: DataFrame, store_path: str) -> DataFrame:
     for landed_at in landing_batches(runs):
         merge_batch(store_path, runs.where(F.col("landed_at") == F.lit(landed_at)))
     return read_store(runs.sparkSession, store_path)
+
+
+# Reference SQL (DuckDB): the highest version per run over every landing.
+MERGE_RUN_VERSIONS_SQL = """
+SELECT landed_file, landed_at,
+       CASE WHEN regexp_full_match(regexp_extract(landed_file, '([^/]*)$', 1),
+                                   'trains_[0-9]{4}-[0-9]{2}-[0-9]{2}([.]v2)?[.]json')
+            THEN try_strptime(regexp_extract(landed_file, 'trains_([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d')::DATE
+       END AS file_day,
+       trainNumber, departureDate, operatorShortCode, trainType, trainCategory, commuterLineID, runningCurrently,
+       cancelled, version, timetableType, timetableAcceptanceDate,
+       CAST(len(timeTableRows) AS INTEGER) AS stop_count
+FROM train_runs
+WHERE departureDate IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY trainNumber, departureDate
+                           ORDER BY version DESC NULLS LAST, landed_at DESC NULLS LAST) = 1
+"""

@@ -276,3 +276,83 @@ def preview_layer(layer_df: DataFrame, layer: str, n: int = 8, columns: list[str
         df = df.select(*dict.fromkeys([*key, *columns]))
     return df.orderBy(*[F.asc_nulls_last(k) for k in key]).limit(n)
 
+
+
+# Reference SQL (DuckDB).
+
+# Stored row counts of the raw star schema.
+REFRESH_RAW_WAREHOUSE_SQL = f"""
+SELECT 'dim_stations' AS table_name, count(*) AS row_count FROM ({model.DIM_STATIONS_SQL})
+UNION ALL SELECT 'dim_trains', count(*) FROM ({model.DIM_TRAINS_SQL})
+UNION ALL SELECT 'dim_date', count(*) FROM ({model.DIM_DATE_SQL})
+UNION ALL SELECT 'fact_train_stops', count(*) FROM ({model.RAW_FACT_STOPS_SQL})
+"""
+
+# The published silver fact.
+PUBLISH_SILVER_SQL = model.FACT_STOPS_SQL
+
+# Stored row counts of both gold tables.
+PUBLISH_GOLD_SQL = f"""
+SELECT 'gold_station_punctuality' AS table_name, count(*) AS row_count FROM ({punctuality.STATION_PUNCTUALITY_SQL})
+UNION ALL SELECT 'gold_daily_punctuality', count(*) FROM ({punctuality.DAILY_PUNCTUALITY_SQL})
+"""
+
+_STORED_SQL = {
+    "raw.fact_train_stops": model.RAW_FACT_STOPS_SQL,
+    "raw.dim_trains": model.DIM_TRAINS_SQL,
+    "raw.dim_stations": model.DIM_STATIONS_SQL,
+    "raw.dim_date": model.DIM_DATE_SQL,
+    "silver.fact_train_stops": model.FACT_STOPS_SQL,
+    "silver.dim_trains": model.DIM_TRAINS_SQL,
+    "silver.dim_stations": model.DIM_STATIONS_SQL,
+    "silver.dim_date": model.DIM_DATE_SQL,
+    "gold.gold_station_punctuality": punctuality.STATION_PUNCTUALITY_SQL,
+    "gold.gold_daily_punctuality": punctuality.DAILY_PUNCTUALITY_SQL,
+}
+
+
+def _check_sql(table: str, column: str, check: str) -> str:
+    src = _STORED_SQL[table]
+    head = f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, "
+    if check == "not_null":
+        return head + f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM ({src})"
+    if check == "unique":
+        return head + (
+            f"(SELECT count(*) FROM (SELECT {column} FROM ({src}) WHERE {column} IS NOT NULL "
+            f"GROUP BY {column} HAVING count(*) > 1)) AS failures"
+        )
+    if check == "accepted_values":
+        return head + (
+            f"count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN ('ARRIVAL', 'DEPARTURE')) "
+            f"AS failures FROM ({src})"
+        )
+    return head + (
+        f"count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN "
+        f"(SELECT train_key FROM ({_STORED_SQL['silver.dim_trains']}) WHERE train_key IS NOT NULL)) "
+        f"AS failures FROM ({src})"
+    )
+
+
+# The 27 declared checks over freshly built tables.
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    [_check_sql(t, c, "not_null") for t, c in quality.TABLE_KEYS + quality.EXTRA_NOT_NULL]
+    + [_check_sql(t, c, "unique") for t, c in quality.TABLE_KEYS]
+    + [_check_sql(t, c, "accepted_values") for t, c in quality.ACCEPTED_VALUES]
+    + [_check_sql("silver.fact_train_stops", "train_key", "relationships")]
+)
+
+# The whole batch returns the check report of the tables it built.
+BUILD_WAREHOUSE_SQL = QUALITY_REPORT_SQL
+
+# Rows per layer and landed run files.
+LAYER_COUNTS_SQL = f"""
+SELECT 'staging_files' AS layer_name, count(*) AS row_count FROM landed_files
+WHERE regexp_full_match(regexp_extract(path, '([^/]*)$', 1), 'trains_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([.]v2)?[.]json')
+  AND try_strptime(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^trains_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1),
+                   '%Y-%m-%d') IS NOT NULL
+UNION ALL SELECT 'raw.fact_train_stops', count(*) FROM ({model.RAW_FACT_STOPS_SQL})
+UNION ALL SELECT 'raw.dim_trains', count(*) FROM ({model.DIM_TRAINS_SQL})
+UNION ALL SELECT 'silver.fact_train_stops', count(*) FROM ({model.FACT_STOPS_SQL})
+UNION ALL SELECT 'gold.gold_station_punctuality', count(*) FROM ({punctuality.STATION_PUNCTUALITY_SQL})
+UNION ALL SELECT 'gold.gold_daily_punctuality', count(*) FROM ({punctuality.DAILY_PUNCTUALITY_SQL})
+"""

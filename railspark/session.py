@@ -37,8 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
         return found.rstrip("/")
     local = tempfile.mkdtemp(prefix="railspark-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return sc.getCheckpointDir() or local
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
@@ -50,10 +49,15 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def local_session(app: str = "railspark", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "railspark", cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session for tests and command-line runs."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

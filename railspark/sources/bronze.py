@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark import schemas
-from railspark.operators.stops import flatten_stops, parse_times, split_stray_days
+from railspark.operators.stops import BRONZE_STOPS_SQL, flatten_stops, parse_times, split_stray_days
 
 log = logging.getLogger(__name__)
 
@@ -112,3 +112,20 @@ def read_stations_bronze(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err.getCondition() or err):
             return spark.createDataFrame([], schemas.STATION)
         raise
+
+
+# Reference SQL (DuckDB).
+
+# Bronze read back: in-day typed stops of the newest file of each day.
+INGEST_RUNS_BRONZE_SQL = BRONZE_STOPS_SQL
+
+# Stop rows per bronze day after rebuilding the newest day alone.
+RERUN_BRONZE_DAY_SQL = f"""
+SELECT departureDate, count(*) AS rows FROM ({BRONZE_STOPS_SQL}) GROUP BY departureDate
+"""
+
+# The stored station file read back.
+INGEST_STATIONS_SQL = """
+SELECT stationShortCode, stationName, stationUICCode, type, countryCode, passengerTraffic, latitude, longitude
+FROM stations
+"""

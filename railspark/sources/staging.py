@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from railspark import schemas
+from railspark.sources.landing import READ_RUNS_VIEW_SQL
 
 STAGED = StructType(list(schemas.LANDED_RUN.fields) + [StructField("file_day", DateType())])
 
@@ -55,3 +56,7 @@ def read_landed_json(spark: SparkSession, path: str, multi_line: bool = True) ->
         F.col("_metadata.file_modification_time").alias("landed_at"),
         *schemas.RUN.fieldNames(),
     )
+
+
+# Reference SQL (DuckDB): staged records read back equal the newest-file run records.
+WRITE_STAGING_SQL = READ_RUNS_VIEW_SQL
