@@ -17,6 +17,11 @@ import datetime as dt
 
 from railspark.operators import distribution, live, model, network, punctuality, quality, reports, routes, stops
 from railspark.plans import versions, warehouse
+from railspark.streaming import disruptions as stream_board
+from railspark.streaming import gold as stream_gold
+from railspark.streaming import ingest as stream_ingest
+from railspark.streaming import live as stream_live
+from railspark.streaming.sources import table_stream
 from railspark.session import ensure_utc, new_output_dir
 from railspark.sources import bronze as bronze_io
 from railspark.sources import landing, staging, tables
@@ -614,3 +619,49 @@ def preview_layer(spark: SparkSession, data_dir: str, layer: str = "silver", n:
 def run_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The newest day's lowest-numbered runs with their first stops."""
     return live.run_preview(current_day_runs(spark, data_dir), n)
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream reads a landed table's files as they appear, processes what is
+# available now, and returns the table it maintains.  In production the same
+# functions in the streaming package run with a processing-time trigger.
+
+
+def stream_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental bronze loads from the landed run files."""
+    ensure_utc(spark)
+    out = new_output_dir(spark, "stream-bronze")
+    return stream_ingest.stream_ingest_runs(table_stream(spark, data_dir, "train_runs"), out, f"{out}/_checkpoint")
+
+
+def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold daily table kept current as run files land."""
+    ensure_utc(spark)
+    out = new_output_dir(spark, "stream-gold")
+    return stream_gold.stream_gold_refresh(
+        table_stream(spark, data_dir, "train_runs"), tables.stations(spark, data_dir), out, f"{out}/_checkpoint"
+    )
+
+
+def stream_live_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live table of the newest position snapshot."""
+    ensure_utc(spark)
+    out = new_output_dir(spark, "stream-live")
+    summary = live.run_summary(current(spark, data_dir))
+    return stream_live.stream_live_trains(
+        table_stream(spark, data_dir, "train_positions"), summary, station_names(spark, data_dir), out, f"{out}/_checkpoint"
+    )
+
+
+def stream_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disruption board and status of the newest service day."""
+    ensure_utc(spark)
+    out = new_output_dir(spark, "stream-board")
+    return stream_board.stream_disruptions(
+        table_stream(spark, data_dir, "train_runs"),
+        cause_codes(spark, data_dir),
+        station_names(spark, data_dir),
+        out,
+        f"{out}/_checkpoint",
+    )

@@ -274,7 +274,7 @@ def speed_band(located: DataFrame) -> DataFrame:
     return located.select("snapshot_time", "trainNumber", "speed", band.alias("band"))
 
 
-def live_trains(located: DataFrame, summary: DataFrame, names: DataFrame) -> DataFrame:
+def live_trains(located: DataFrame, summary: DataFrame, names: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label each located position with the run of its Helsinki day.
 
     An equi-join on (train number, day); both sides grow with the data, so
@@ -301,6 +301,7 @@ def live_trains(located: DataFrame, summary: DataFrame, names: DataFrame) -> Dat
         runs, (pos["trainNumber"] == runs["_tn"]) & (pos["_pday"] == runs["_day"]), "left"
     )
     return joined.select(
+        *keep,
         "snapshot_time",
         "trainNumber",
         F.coalesce(F.col("label"), F.col("trainNumber").cast("string")).alias("label"),
