@@ -10,14 +10,20 @@ from railspark.session import LOCAL_TZ
 # ISO 8601 date-time with seconds, an optional fraction of up to six digits
 # and a Z or +hh:mm offset, e.g. 2024-03-15T06:24:00.000Z.
 ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO_INSTANT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 # Service days and file-name dates.
 DAY_PATTERN = "yyyy-MM-dd"
 
 
 def iso_instant(text: Column) -> Column:
-    """Parse feed time text to a UTC instant; anything else becomes NULL."""
-    return F.try_to_timestamp(text, F.lit(ISO_INSTANT_PATTERN))
+    """Parse feed time text to a UTC instant; anything else becomes NULL.
+
+    The shape is checked with a regular expression and the value converted
+    with Spark's own ISO 8601 cast, which is much cheaper than a pattern
+    formatter; out-of-range fields (hour 25, 30 February) still give NULL.
+    """
+    return F.when(text.rlike(ISO_INSTANT_REGEX), text.try_cast("timestamp"))
 
 
 def is_observed(actual_text: Column) -> Column:

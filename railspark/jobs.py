@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
-from railspark.operators import distribution, live, model, network, punctuality, quality, reports, routes, stops
+from railspark.operators import distribution, forecast, live, model, network, punctuality, quality, reports, routes, stops
 from railspark.plans import versions, warehouse
 from railspark.streaming import disruptions as stream_board
 from railspark.streaming import gold as stream_gold
@@ -375,6 +375,11 @@ def orphan_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.orphan_positions(tables.train_positions(spark, data_dir), current(spark, data_dir))
 
 
+def final_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast final-stop delay of running trains from earlier days' completed runs."""
+    return forecast.final_delay_forecast(current(spark, data_dir))
+
+
 def train_number_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, cancellations and final-stop punctuality per train number."""
     return live.train_number_history(current(spark, data_dir))

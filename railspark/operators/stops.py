@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railspark.functions import iso_instant, strict_day
 from railspark.schemas import FLAT_COLUMNS, FLAT_RUN_COLUMNS, STOP_FIELDS
-from railspark.sources.landing import READ_RUNS_SQL
+from railspark.sources.landing import READ_RUNS_SQL, spread
 
 DEDUPE_KEYS = ["trainNumber", "departureDate", "stationShortCode", "type"]
 
@@ -66,7 +66,7 @@ def split_stray_days(stops: DataFrame, file_day: str = "file_day"):
 
 def bronze_stops(runs_of_days: DataFrame) -> DataFrame:
     """The bronze rows of newest-file run records: flattened, typed, in-day only."""
-    typed = parse_times(flatten_stops(runs_of_days, keep=["file_day"]))
+    typed = parse_times(flatten_stops(spread(runs_of_days), keep=["file_day"]))
     kept, _ = split_stray_days(typed)
     return kept.select(*FLAT_COLUMNS)
 

@@ -137,10 +137,10 @@ def refresh_raw(wh: Warehouse, country: str = model.DEFAULT_COUNTRY) -> DataFram
         raise quality.QualityCheckFailed("raw keys failed, old tables kept: " + ", ".join(failures))
     for t in RAW_TABLES:
         wh.register("raw", t, paths[t])
-    counts = [(f"raw.{t}", wh.table("raw", t)) for t in RAW_TABLES]
-    for name, df in counts:
-        log.info("%s: %d rows", name, df.count())
-    return _counts(spark, [(name.split(".", 1)[1], df) for name, df in counts])
+    counts = _counts(spark, [(t, wh.table("raw", t)) for t in RAW_TABLES])
+    for row in counts.collect():
+        log.info("raw.%s: %d rows", row.table_name, row.row_count)
+    return counts
 
 
 def publish_silver(wh: Warehouse, threshold: int = model.DEFAULT_THRESHOLD) -> DataFrame:

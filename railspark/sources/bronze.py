@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark import schemas
 from railspark.operators.stops import BRONZE_STOPS_SQL, flatten_stops, parse_times, split_stray_days
+from railspark.sources.landing import spread
 
 log = logging.getLogger(__name__)
 
@@ -70,10 +72,16 @@ def ingest_runs_bronze(
     if runs_of_days.limit(1).count() == 0:
         log.info("bronze: no input, storage unchanged")
         return read_bronze(spark, bronze_path)
-    typed = parse_times(flatten_stops(runs_of_days, keep=["landed_file", "file_day"]))
-    kept, stray = split_stray_days(typed)
-    _write_days(kept.select(*schemas.BRONZE_COLUMNS), bronze_path, "departureDate")
-    _write_days(stray.select(*QUARANTINE.fieldNames()), quarantine_path, "file_day")
+    typed = parse_times(flatten_stops(spread(runs_of_days), keep=["landed_file", "file_day"]))
+    # Both writes read the typed stops; keep them (spilling to disk as needed)
+    # rather than flattening twice.  Lost blocks are recomputed from lineage.
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept, stray = split_stray_days(typed)
+        _write_days(kept.select(*schemas.BRONZE_COLUMNS), bronze_path, "departureDate")
+        _write_days(stray.select(*QUARANTINE.fieldNames()), quarantine_path, "file_day")
+    finally:
+        typed.unpersist()
     written = read_bronze(spark, bronze_path)
     days = runs_of_days.select("file_day").distinct()
     for row in day_counts(written.join(days.withColumnRenamed("file_day", "departureDate"), "departureDate", "left_semi")).collect():

@@ -36,19 +36,44 @@ def newest_run_files(runs: DataFrame) -> DataFrame:
     )
 
 
+# Most landed day files one read may select by name; beyond it the choice is joined.
+MAX_LISTED_FILES = 100_000
+
+
 def read_runs(runs: DataFrame) -> DataFrame:
     """Run records of each service day from its newest landed file.
 
     Every column unchanged (repeats kept), plus ``file_day``.  The winning
-    file list has one row per folder and day, so it is broadcast after a
-    size check and the run table is never shuffled here.
+    files (one per folder and day: metadata, not data) are listed first and
+    selected with an IN filter that reaches the Parquet scan, so the run
+    table is neither joined nor shuffled here.  Past ``MAX_LISTED_FILES`` the
+    list is joined instead, broadcast only after a size check.
     """
-    winners = checked_broadcast(newest_run_files(runs).select("landed_file", "file_day"))
-    return runs.join(winners, "landed_file", "inner").select(
+    winners = newest_run_files(runs).select("landed_file")
+    listed = [r[0] for r in winners.limit(MAX_LISTED_FILES + 1).collect()]
+    if len(listed) <= MAX_LISTED_FILES:
+        chosen = runs.where(F.col("landed_file").isin(listed))
+    else:
+        chosen = runs.join(checked_broadcast(winners), "landed_file", "left_semi")
+    chosen = chosen.withColumn("file_day", run_file_day(F.col("landed_file")))
+    return chosen.select(
         "landed_file", "landed_at", "file_day", *[c for c in runs.columns if c not in ("landed_file", "landed_at")]
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that came in fewer splits than the cluster has cores.
+
+    A landed table written as one large row group is read by one task;
+    the per-stop work after it would then run on one core.  Large inputs
+    arrive in many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_stop_count(runs: DataFrame) -> DataFrame:
     """The flat view of run records: timeTableRows replaced by its length."""
     cols = [c for c in runs.columns if c != "timeTableRows"]
