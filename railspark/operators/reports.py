@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railspark.functions import div_round_half_away, mean_of_tenths, tenths
 from railspark.functions.times import iso_weekday
-from railspark.operators.model import measured_arrivals
+from railspark.operators.model import FACT_STOPS_SQL, MEASURED_UNCANCELLED_ARRIVALS_SQL, measured_arrivals
 from railspark.operators.punctuality import DAILY_PUNCTUALITY_SQL, STATION_PUNCTUALITY_SQL
 
 DEFAULT_TARGET = 90.0
@@ -242,3 +242,21 @@ FROM ({STATION_PUNCTUALITY_SQL}) WHERE stop_count >= 50
 STATION_NAMES_SQL = f"""
 SELECT DISTINCT station_code, station_name FROM ({STATION_PUNCTUALITY_SQL})
 """
+
+# Drill-down of the busiest station (most uncancelled measured arrivals, ties to the smaller code).
+STATION_DETAIL_SQL = f"""
+WITH f AS ({FACT_STOPS_SQL}),
+busiest AS (
+    SELECT station_code FROM ({MEASURED_UNCANCELLED_ARRIVALS_SQL})
+    GROUP BY station_code ORDER BY count(*) DESC, station_code LIMIT 1
+),
+a AS (
+    SELECT * FROM f
+    WHERE station_code = (SELECT station_code FROM busiest) AND stop_type = 'ARRIVAL' AND actual_time IS NOT NULL
+),
+g AS (SELECT * FROM ({STATION_PUNCTUALITY_SQL}) WHERE station_code = (SELECT station_code FROM busiest))
+SELECT a.stop_id, a.scheduled_time, a.actual_time, a.difference_minutes, a.is_late,
+       (SELECT count(*) FROM a) AS arrivals_total,
+       (SELECT stop_count FROM g) AS stop_count, (SELECT punctuality_pct FROM g) AS punctuality_pct
+FROM a ORDER BY a.stop_id LIMIT 10
+"""

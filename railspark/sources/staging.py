@@ -39,18 +39,25 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_landed_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Run records from landed feed files (one JSON array per file).
+def read_json(spark: SparkSession, path: str, schema, multi_line: bool = True, glob: str | None = None) -> DataFrame:
+    """Feed files with a fixed schema: one JSON array per file by default.
 
-    The landing file and time come from the file's metadata.  FAILFAST makes
-    a truncated file fail the read instead of turning into an all-NULL row.
+    FAILFAST makes a truncated or malformed file fail the read instead of
+    turning into an all-NULL row.  ``glob`` picks files by name in a folder
+    (a folder without a match reads as empty rather than failing).
     """
-    df = (
-        spark.read.schema(schemas.RUN)
-        .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-        .json(path)
-    )
+    reader = spark.read.schema(schema).option("multiLine", multi_line).option("mode", "FAILFAST")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.json(path)
+
+
+def read_landed_json(spark: SparkSession, path: str, multi_line: bool = True, glob: str | None = "trains_*.json") -> DataFrame:
+    """Run records from landed feed files, with the landing path and time.
+
+    The landing file and time come from each file's metadata.
+    """
+    df = read_json(spark, path, schemas.RUN, multi_line, glob)
     return df.select(
         F.col("_metadata.file_path").alias("landed_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -60,3 +67,27 @@ def read_landed_json(spark: SparkSession, path: str, multi_line: bool = True) ->
 
 # Reference SQL (DuckDB): staged records read back equal the newest-file run records.
 WRITE_STAGING_SQL = READ_RUNS_VIEW_SQL
+
+
+def read_stations_json(spark: SparkSession, path: str) -> DataFrame:
+    """The station list as landed (one JSON array), unchanged."""
+    return read_json(spark, path, schemas.STATION)
+
+
+def read_cause_json(spark: SparkSession, categories_path: str, details_path: str):
+    """Both cause-code lists as landed (JSON arrays)."""
+    return (
+        read_json(spark, categories_path, schemas.CAUSE_CATEGORY),
+        read_json(spark, details_path, schemas.CAUSE_DETAIL),
+    )
+
+
+def read_positions_json(spark: SparkSession, path: str, glob: str | None = "positions_*.json") -> DataFrame:
+    """Position snapshot files; the snapshot file and time come from the file's metadata."""
+    position = schemas.StructType([f for f in schemas.POSITION.fields if f.name not in ("snapshot_file", "snapshot_time")])
+    df = read_json(spark, path, position, True, glob)
+    return df.select(
+        F.col("_metadata.file_path").alias("snapshot_file"),
+        F.col("_metadata.file_modification_time").alias("snapshot_time"),
+        *position.fieldNames(),
+    )

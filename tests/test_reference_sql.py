@@ -42,6 +42,7 @@ CASES = {
     "worst_stations": reports.WORST_STATIONS_SQL,
     "station_labels": reports.STATION_LABELS_SQL,
     "station_names": reports.STATION_NAMES_SQL,
+    "station_detail": reports.STATION_DETAIL_SQL,
     "delay_sample": distribution.DELAY_SAMPLE_SQL,
     "delay_stats": distribution.DELAY_STATS_SQL,
     "delay_histogram": distribution.DELAY_HISTOGRAM_SQL,

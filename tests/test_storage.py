@@ -124,3 +124,32 @@ def test_build_warehouse_checks_pass_and_layers_rebuild(spark):
     assert counts["silver.fact_train_stops"] == counts["raw.fact_train_stops"] > 0
     only_gold = jobs.build_warehouse(spark, data_dir("sf0.001"), only="gold").collect()
     assert len(only_gold) == 27
+
+
+def test_landed_json_arrays_read_with_fixed_schema(spark, out_dir):
+    import json
+
+    # Made-up feed files for the test: two runs in one day file, one station.
+    runs = [
+        {"trainNumber": 1, "departureDate": "2024-03-15", "trainType": "IC", "version": 7, "cancelled": False,
+         "timeTableRows": [{"stationShortCode": "ÄÄ", "type": "DEPARTURE", "scheduledTime": "2024-03-15T06:24:00.000Z",
+                            "causes": [{"categoryCode": "X"}], "unknownField": 1}]},
+        {"trainNumber": 2, "departureDate": "2024-03-15", "timeTableRows": []},
+    ]
+    os.makedirs(f"{out_dir}/c00")
+    with open(f"{out_dir}/c00/trains_2024-03-15.json", "w", encoding="utf-8") as fh:
+        json.dump(runs, fh, indent=2, ensure_ascii=False)
+    with open(f"{out_dir}/c00/notes.txt", "w") as fh:
+        fh.write("not a feed file")
+    with open(f"{out_dir}/stations.json", "w", encoding="utf-8") as fh:
+        json.dump([{"stationShortCode": "HKI", "stationName": "Helsinki", "latitude": 60.17, "longitude": 24.94}], fh)
+    got = staging.read_landed_json(spark, f"{out_dir}/c00").orderBy("trainNumber").collect()
+    assert [r.trainNumber for r in got] == [1, 2]
+    assert got[0].timeTableRows[0].stationShortCode == "ÄÄ" and got[0].version == 7
+    assert got[0].landed_file.endswith("trains_2024-03-15.json") and got[1].timeTableRows == []
+    st = staging.read_stations_json(spark, f"{out_dir}/stations.json").collect()
+    assert [(r.stationShortCode, r.stationUICCode) for r in st] == [("HKI", None)]
+    with open(f"{out_dir}/c00/trains_2024-03-16.json", "w") as fh:
+        fh.write('[{"trainNumber": 3, "timeTableRows": [')
+    with pytest.raises(Exception):
+        staging.read_landed_json(spark, f"{out_dir}/c00").collect()
