@@ -68,8 +68,12 @@ def spread(df: DataFrame) -> DataFrame:
     the per-stop work after it would then run on one core.  Large inputs
     arrive in many splits and pass through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the plan as it is
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
