@@ -151,6 +151,13 @@ def operator_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def commuter_line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily punctuality per commuter line."""
+    return punctuality.commuter_line_punctuality(
+        fact(spark, data_dir, carry={"commuterLineID": "commuter_line", "trainCategory": "train_category"})
+    )
+
+
 def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality by each run's origin and destination."""
     return punctuality.route_punctuality(fact(spark, data_dir), live.run_summary(current(spark, data_dir)))

@@ -217,6 +217,27 @@ def station_hourly_profile(fact: DataFrame) -> DataFrame:
     )
 
 
+def commuter_line_punctuality(attributed: DataFrame) -> DataFrame:
+    """Daily punctuality per commuter line letter (commuter runs only).
+
+    ``attributed`` is the fact carrying ``commuter_line`` and
+    ``train_category`` of the stop each row came from.
+    """
+    arrivals = measured_arrivals(attributed, exclude_cancelled=False).where(
+        (F.col("train_category") == F.lit("Commuter")) & F.col("commuter_line").isNotNull()
+    )
+    return _grouped_punctuality(arrivals, ["departure_date", "commuter_line"]).select(
+        "departure_date",
+        "commuter_line",
+        "trains",
+        "stops",
+        "on_time",
+        "late",
+        "punctuality_pct",
+        "avg_delay_minutes",
+    )
+
+
 # Reference SQL (DuckDB).
 
 PUNCTUALITY_MEASURES_SQL = """
@@ -276,7 +297,8 @@ FROM ({FACT_STOPS_SQL}) WHERE actual_time IS NOT NULL
 """
 
 _FACT_WITH_RUN = f"""
-SELECT f.*, d.trainCategory AS train_category, d.operatorShortCode AS operator, d.trainType AS train_type
+SELECT f.*, d.trainCategory AS train_category, d.operatorShortCode AS operator, d.trainType AS train_type,
+       d.commuterLineID AS commuter_line
 FROM ({DEDUPE_STOPS_SQL}) d,
      LATERAL (SELECT CAST(d.trainNumber AS VARCHAR) || '_' || strftime(d.departureDate, '%Y-%m-%d') AS train_key) k,
      LATERAL (
@@ -321,3 +343,10 @@ FROM ({STATION_PUNCTUALITY_SQL}) g
 LEFT JOIN (SELECT station_code, min(departure_date) AS first_date, max(departure_date) AS last_date
            FROM ({MEASURED_UNCANCELLED_ARRIVALS_SQL}) GROUP BY station_code) r USING (station_code)
 """
+
+# Daily punctuality per commuter line.
+COMMUTER_LINE_PUNCTUALITY_SQL = f"""
+SELECT departure_date, commuter_line, count(DISTINCT train_key) AS trains, count(*) AS stops, {PUNCTUALITY_MEASURES_SQL}
+FROM ({_FACT_WITH_RUN}) WHERE train_category = 'Commuter' AND commuter_line IS NOT NULL
+GROUP BY departure_date, commuter_line
+"""

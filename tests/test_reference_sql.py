@@ -31,6 +31,7 @@ CASES = {
     "overview": punctuality.OVERVIEW_SQL,
     "category_punctuality": punctuality.CATEGORY_PUNCTUALITY_SQL,
     "operator_punctuality": punctuality.OPERATOR_PUNCTUALITY_SQL,
+    "commuter_line_punctuality": punctuality.COMMUTER_LINE_PUNCTUALITY_SQL,
     "station_hourly_profile": punctuality.STATION_HOURLY_PROFILE_SQL,
     "station_date_range": punctuality.STATION_DATE_RANGE_SQL,
     "route_punctuality": live.ROUTE_PUNCTUALITY_SQL,
