@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
-from railspark.operators import distribution, forecast, live, model, network, punctuality, quality, reports, routes, stops
+from railspark.operators import causes, distribution, forecast, live, model, network, punctuality, quality, reports, routes, stops
 from railspark.plans import versions, warehouse
 from railspark.streaming import disruptions as stream_board
 from railspark.streaming import gold as stream_gold
@@ -158,6 +158,11 @@ def commuter_line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay-cause categories on observed stops."""
+    return causes.cause_breakdown(deduped_rows(spark, data_dir), tables.cause_categories(spark, data_dir))
+
+
 def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality by each run's origin and destination."""
     return punctuality.route_punctuality(fact(spark, data_dir), live.run_summary(current(spark, data_dir)))

@@ -3,7 +3,7 @@
 import pytest
 
 from railspark import jobs
-from railspark.operators import distribution, live, model, network, punctuality, quality, reports, routes, stops
+from railspark.operators import causes, distribution, live, model, network, punctuality, quality, reports, routes, stops
 from railspark.plans import versions, warehouse
 from railspark.sources import bronze, landing, staging
 
@@ -32,6 +32,7 @@ CASES = {
     "category_punctuality": punctuality.CATEGORY_PUNCTUALITY_SQL,
     "operator_punctuality": punctuality.OPERATOR_PUNCTUALITY_SQL,
     "commuter_line_punctuality": punctuality.COMMUTER_LINE_PUNCTUALITY_SQL,
+    "cause_breakdown": causes.CAUSE_BREAKDOWN_SQL,
     "station_hourly_profile": punctuality.STATION_HOURLY_PROFILE_SQL,
     "station_date_range": punctuality.STATION_DATE_RANGE_SQL,
     "route_punctuality": live.ROUTE_PUNCTUALITY_SQL,
