@@ -28,11 +28,17 @@ QUARANTINE = schemas.StructType(
 )
 
 
+# Upper bound of stop rows per written file, so files stay a manageable size
+# however many rows one task writes for a day.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def _write_days(df: DataFrame, path: str, partition: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy(partition)
         .parquet(path)
     )
