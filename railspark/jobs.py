@@ -605,7 +605,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, then count rows per layer and landed run files."""
     wh = _warehouse(spark, "layers")
-    warehouse.build_warehouse(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir), fail=False)
+    try:
+        warehouse.build_warehouse(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir), fail=False)
+    except quality.QualityCheckFailed as err:
+        # The layers that could not be rebuilt are counted as they stand (or NULL).
+        warehouse.log.warning("warehouse build stopped: %s", err)
     return warehouse.layer_counts(spark, tables.landed_files(spark, data_dir))
 
 
