@@ -108,6 +108,8 @@ ODD_SAFE = [
     "daily_punctuality", "overview", "network_kpis", "weekday_profile", "delay_stats", "delay_histogram",
     "delay_cdf", "read_positions", "speed_band", "read_cause_codes", "station_coords", "check_unique",
     "validate_run_files", "late_landings", "check_not_null", "check_accepted_values", "read_stations",
+    "orphan_positions", "station_coverage", "ingest_runs_bronze", "read_bronze", "rerun_bronze_day",
+    "write_staging", "ingest_stations",
 ]
 
 
