@@ -14,6 +14,7 @@ from railspark.streaming import disruptions as board_mod
 from railspark.streaming import live as live_mod
 from railspark.streaming.gold import start_gold_refresh
 from railspark.streaming.ingest import start_ingest
+from railspark.streaming.newest import start
 from railspark.streaming.sources import folder_stream, run_to_end
 
 
@@ -64,3 +65,35 @@ def test_live_and_board_streams_match_reference(spark):
     assert_same(jobs.stream_live_trains(spark, folder), con, live_mod.STREAM_LIVE_TRAINS_SQL, "live")
     assert_same(jobs.stream_disruptions(spark, folder), con, board_mod.STREAM_DISRUPTIONS_SQL, "board")
     assert bronze.read_bronze(spark, f"{folder}/none").count() == 0
+
+
+def test_live_table_ignores_older_snapshots(spark, out_dir):
+    import datetime as dt
+
+    from railspark import schemas
+
+    # Made-up position snapshots for the test.
+    def snap(name, hour, trains):
+        rows = [(name, dt.datetime(2024, 3, 15, hour, 0), n, 50, {"coordinates": [25.0, 60.0]}) for n in trains]
+        return spark.createDataFrame(rows, schemas.POSITION)
+
+    landing_dir = f"{out_dir}/positions"
+    os.makedirs(landing_dir)
+    names = spark.createDataFrame([], "station_code string, station_name string")
+    summary = spark.createDataFrame([], "departureDate string, trainNumber int, trainType string, label string, origin string, destination string, arrival string")
+    job = live_mod.LiveTable(spark, f"{out_dir}/o", summary, names)
+
+    def feed(df, leg):
+        df.coalesce(1).write.parquet(f"{landing_dir}/{leg}")
+        run_to_end(
+            start(folder_stream(spark, landing_dir, "train_positions"), job, f"{out_dir}/ckpt")
+        )
+
+    feed(snap("s10", 10, [1, 2]), "a")
+    assert sorted(r.trainNumber for r in job.table().collect()) == [1, 2]
+    feed(snap("s09", 9, [3]), "b")
+    assert sorted(r.trainNumber for r in job.table().collect()) == [1, 2]
+    feed(snap("s10b", 10, [4]), "c")
+    assert sorted(r.trainNumber for r in job.table().collect()) == [1, 2, 4]
+    feed(snap("s11", 11, [5]), "d")
+    assert [(r.trainNumber, r.label) for r in job.table().collect()] == [(5, "5")]
