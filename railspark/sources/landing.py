@@ -252,3 +252,27 @@ WHERE path LIKE '%.json'
   AND modification_time < TIMESTAMPTZ '2024-04-01 00:00:00+00'
       - to_days(CASE WHEN regexp_extract(path, '([^/]*)$', 1) = 'stations.json' THEN 30 ELSE 14 END)
 """
+
+
+def list_landing(spark, root: str) -> DataFrame:
+    """The listing of a landing folder (path, modification_time, size_bytes), recursively.
+
+    Uses Spark's binaryFile source with only metadata columns selected, so
+    file contents are never read.  Paths are given from the landing folder's
+    own name on, as in ``landing/<folder>/<file>``.
+    """
+    base = root.rstrip("/")
+    parent = base.rsplit("/", 1)[0] + "/" if "/" in base else ""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(base)
+        .select("path", "modificationTime", "length")
+    )
+    after_parent = F.regexp_extract(F.col("path"), "\\Q" + parent + "\\E(.*)$", 1)
+    relative = F.when(F.lit(parent != "") & (after_parent != ""), after_parent).otherwise(F.col("path"))
+    return files.select(
+        relative.alias("path"),
+        F.col("modificationTime").alias("modification_time"),
+        F.col("length").cast("long").alias("size_bytes"),
+    )

@@ -153,3 +153,18 @@ def test_landed_json_arrays_read_with_fixed_schema(spark, out_dir):
         fh.write('[{"trainNumber": 3, "timeTableRows": [')
     with pytest.raises(Exception):
         staging.read_landed_json(spark, f"{out_dir}/c00").collect()
+
+
+def test_landing_listing_feeds_select_days(spark, out_dir):
+    root = f"{out_dir}/landing"
+    os.makedirs(f"{root}/c00")
+    # Made-up landing files for the test, including names that are not day files.
+    for name in ["trains_2024-03-12.json", "trains_2024-03-12.v2.json", "trains_latest.json", "trains_2024-02-30.json",
+                 "trains_2024-03-13.json.tmp"]:
+        with open(f"{root}/c00/{name}", "w") as fh:
+            fh.write("[]")
+    listing = landing.list_landing(spark, root)
+    paths = sorted(r.path for r in listing.collect())
+    assert "landing/c00/trains_2024-03-12.json" in paths and len(paths) == 5
+    days = landing.select_days(listing).collect()
+    assert [(r.folder, str(r.file_day), r.files) for r in days] == [("landing/c00", "2024-03-12", 2)]
