@@ -1,6 +1,5 @@
 """Final-delay forecast: exact against a brute-force version, and held-out accuracy."""
 
-from collections import defaultdict
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
