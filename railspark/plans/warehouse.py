@@ -63,15 +63,19 @@ class Warehouse:
         """A new version folder for one refresh of ``layer.table``."""
         return f"{self.root}/{layer}/{table}/{uuid.uuid4().hex[:12]}"
 
+    def database(self, layer: str) -> None:
+        """Create the layer's database if absent, located under this warehouse."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+
     def register(self, layer: str, table: str, path: str) -> None:
         """Point ``layer.table`` at ``path`` (the commit point of a refresh)."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.database(layer)
         drop(self.spark, f"{layer}.{table}")
         self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{path}'")
 
     def view(self, layer: str, name: str, query: str) -> None:
         """Create or replace ``layer.name`` as a view over ``query``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.database(layer)
         if _exists(self.spark, f"{layer}.{name}") and not _is_view(self.spark, f"{layer}.{name}"):
             drop(self.spark, f"{layer}.{name}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {query}")
