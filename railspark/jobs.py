@@ -163,6 +163,13 @@ def cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.cause_breakdown(deduped_rows(spark, data_dir), tables.cause_categories(spark, data_dir))
 
 
+def cause_station_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay-cause categories per station on observed stops."""
+    return causes.cause_breakdown(
+        deduped_rows(spark, data_dir), tables.cause_categories(spark, data_dir), by=("stationShortCode",)
+    )
+
+
 def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality by each run's origin and destination."""
     return punctuality.route_punctuality(fact(spark, data_dir), live.run_summary(current(spark, data_dir)))

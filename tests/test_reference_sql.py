@@ -33,6 +33,7 @@ CASES = {
     "operator_punctuality": punctuality.OPERATOR_PUNCTUALITY_SQL,
     "commuter_line_punctuality": punctuality.COMMUTER_LINE_PUNCTUALITY_SQL,
     "cause_breakdown": causes.CAUSE_BREAKDOWN_SQL,
+    "cause_station_breakdown": causes.CAUSE_STATION_BREAKDOWN_SQL,
     "station_hourly_profile": punctuality.STATION_HOURLY_PROFILE_SQL,
     "station_date_range": punctuality.STATION_DATE_RANGE_SQL,
     "route_punctuality": live.ROUTE_PUNCTUALITY_SQL,
