@@ -16,6 +16,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from railspark import jobs
 from railspark.session import local_session
 
@@ -26,8 +28,9 @@ def job_names() -> list[str]:
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "data_dir"] and fn.__doc__:
+        sig = inspect.signature(fn)
+        returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+        if list(sig.parameters)[:2] == ["spark", "data_dir"] and fn.__doc__ and returns_frame:
             names.append(name)
     return sorted(names)
 
