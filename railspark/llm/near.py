@@ -135,7 +135,8 @@ def _verified_links(docs: DataFrame, families: DataFrame, words: int, percent: i
         joined = first != np.arange(len(ids))
         return pa.table({"a": ids[joined], "b": ids[first[joined]]})
 
-    sets = placed.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "component", "n_blocks", "own", "text")
+    # The texts are shuffled whether the families are few or many, so that the plan is the same at every size.
+    sets = placed.hint("merge").join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "component", "n_blocks", "own", "text")
     sets = sets.mapInArrow(to_sets, "doc_id long, component long, n_blocks int, own int, items binary")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     pairs = sets.withColumn("other", other).select(

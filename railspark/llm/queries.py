@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.llm import exact, ledger, mixing, near, packing, toxicity
+from railspark.llm import byte_index, exact, ledger, lines, mixing, near, packing, toxicity, word_trees
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,18 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of the newest quality policy for every document."""
     return ledger.apply_policy(ledger.ledger(table(spark, data_dir, "documents")))
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without byte strings of 100 that begin earlier in the corpus."""
+    return byte_index.remaining_digests(table(spark, data_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur elsewhere."""
+    return word_trees.remaining_digests(table(spark, data_dir, "documents"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without runs of lines that an earlier one has."""
+    return lines.remaining_digests(table(spark, data_dir, "documents"))
