@@ -21,6 +21,7 @@ from railspark.llm.repeats import Windows, covered, repeated_places, resolve, wh
 WINDOW_BYTES = 100
 _GRAM = 32
 _SEPARATOR = 255  # occurs in no UTF-8 text
+_KEEP = np.array([2**64 - 2 ** (64 - 8 * n) for n in range(9)], np.uint64)  # the first n of eight bytes
 
 
 def _grams(raw: np.ndarray) -> np.ndarray:
@@ -42,26 +43,32 @@ def _eights(text: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view(">u8").ravel().astype(np.uint64)
 
 
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in sorted order, by doubling the length that they are sorted by."""
+def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes in sorted order. ``left`` is the distance of each place to its part's separator.
+
+    Sorts by eight bytes and then doubles the length, each time only among suffixes that are still equal. Separators
+    count as different, the earlier one smaller.
+    """
     n = len(text)
-    key = _eights(text)
+    key = _eights(text) & _KEEP[np.minimum(left + 1, 8)]
+    order = np.argsort(key)
+    fresh = np.concatenate([[True], np.diff(key[order]) != 0, [True]])
+    rank = np.empty(n, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(fresh[:-1], np.arange(n), 0))
     length = 8
-    while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        fresh = np.concatenate([[0], ordered[1:] != ordered[:-1]])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(fresh)
-        if rank[order[-1]] == n - 1 or length >= n:
-            return order
-        after = np.zeros(n, np.int64)
-        after[: n - length] = rank[length:] + 1
-        key = rank * (n + 1) + after
+    while len(slots := np.flatnonzero(~(fresh[:-1] & fresh[1:]))):
+        at = order[slots]
+        after = np.where(left[at] >= length, rank[np.minimum(at + length, n - 1)], n + at)
+        key = rank[at] * (2 * n) + after
+        by = np.argsort(key)
+        order[slots] = at[by]
+        fresh[slots] = np.concatenate([[True], np.diff(key[by]) != 0])
+        rank[order[slots]] = np.maximum.accumulate(np.where(fresh[slots], slots, 0))
         length *= 2
+    return order
 
 
-def match_lengths(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+def match_lengths(text: np.ndarray, left: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For every position, how far its suffix agrees with the one before it in sorted order.
 
     Computed at the beginnings of the runs of the Burrows-Wheeler transform alone and carried on from there.
@@ -71,7 +78,7 @@ def match_lengths(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     before[order[1:]] = order[:-1]
     transform = text[order - 1].astype(np.int16)
     transform[order == 0] = -1
-    heads = np.concatenate([[True], transform[1:] != transform[:-1]])
+    heads = np.concatenate([[True], transform[1:] != transform[:-1]]) | (transform == _SEPARATOR)
     samples = np.sort(order[heads])
     samples = samples if samples[0] == 0 else np.append(0, samples)
     length = np.zeros(len(samples), np.int64)
@@ -84,7 +91,7 @@ def match_lengths(text: np.ndarray, order: np.ndarray) -> np.ndarray:
         differs = eights[a] ^ eights[b]
         length[active] += 8 - sum((differs >= np.uint64(1 << 8 * i)).astype(np.int64) for i in range(8))
         active = active[differs == 0]
-    length = np.minimum(length, n - np.maximum(samples, before[samples]))
+    length = np.minimum(length, np.minimum(left[samples], left[before[samples]]))
     last = np.searchsorted(samples, np.arange(n), side="right") - 1
     return np.maximum(0, samples[last] + length[last] - np.arange(n))
 
@@ -97,8 +104,10 @@ def later_windows(parts: list[np.ndarray]) -> np.ndarray:
     for part, end in zip(parts, ends.tolist(), strict=True):
         text[end - 1 - len(part) : end - 1] = part
         valid[end - 1 - len(part) : end - WINDOW_BYTES] = True
-    order = suffix_order(text)
-    groups = np.flatnonzero(match_lengths(text, order)[order] < WINDOW_BYTES)
+    sizes = np.diff(ends, prepend=0)
+    left = np.repeat(ends - 1, sizes) - np.arange(len(text))
+    order = suffix_order(text, left)
+    groups = np.flatnonzero(match_lengths(text, left, order)[order] < WINDOW_BYTES)
     earliest = np.minimum.reduceat(order, groups)
     later = np.empty(len(text), bool)
     later[order] = order != np.repeat(earliest, np.diff(np.append(groups, len(text))))

@@ -63,7 +63,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", "text").join(gone.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    rows = docs.select("doc_id", "text").join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     return rows.select(
         "doc_id",
         F.size(_lines(text)).cast("long").alias("n_lines"),

@@ -133,7 +133,7 @@ def resolve(docs: DataFrame, places: DataFrame, windows: Windows, repeated: Call
 
     bucket = F.pmod(F.xxhash64("key"), F.lit(n_buckets)).cast("int").alias("bucket")
     per_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("place", bucket)).alias("found")).withColumnRenamed("doc_id", "_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(per_doc.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id")))
     parts = texts.select("doc_id", "text", "found").mapInArrow(cut, "doc_id long, bucket int, start long, symbols binary")
     return stored(parts.groupBy("bucket").applyInArrow(index, "doc_id long, start long, stop long"), "repeated-windows")
 
@@ -142,7 +142,7 @@ def with_runs(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """doc_id, text and ``runs``, the marked runs of windows (start, stop) of each document; NULL where there are none."""
     runs = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs")).withColumnRenamed("doc_id", "_id")
     same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return docs.select(F.col("doc_id").cast("long"), "text").join(runs.hint("merge"), same, "left").select("doc_id", "text", "runs")
+    return docs.select(F.col("doc_id").cast("long"), "text").join(runs, same, "left").select("doc_id", "text", "runs")
 
 
 def whole(places: DataFrame) -> DataFrame:
