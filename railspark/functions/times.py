@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from railspark.session import LOCAL_TZ
 
-# ISO 8601 date-time with seconds, an optional fraction of up to six digits
+# ISO 8601 date-time with seconds, an optional fraction (kept to the microsecond)
 # and a Z or +hh:mm offset, e.g. 2024-03-15T06:24:00.000Z.
-ISO_INSTANT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 # Service days and file-name dates.
 DAY_PATTERN = "yyyy-MM-dd"

@@ -37,10 +37,9 @@ MIN_EXAMPLES = 2
 # Weight, in examples, of the broader estimate each level is pulled toward.
 SHRINK = 20.0
 
-# Gains are clipped to this many minutes either way before averaging: rare
-# large jumps (a breakdown) are not predictable from history and would
-# otherwise dominate the means.
-CLIP = 15
+# A gain of this many minutes weighs half in the means, a larger one less: rare
+# jumps (a breakdown) can't be predicted, yet every gain counts as it is.
+HALF_WEIGHT = 5.0
 
 LEVELS = [
     ("train_station", ["trainNumber", "station"], MIN_EXAMPLES),
@@ -76,7 +75,7 @@ def training_examples(current: DataFrame) -> DataFrame:
         F.lit("all").alias("network"),
         F.col("s.stationShortCode").alias("station"),
         "destination",
-        F.greatest(F.lit(-CLIP), F.least(F.lit(CLIP), F.col("final_delay") - F.col("s.differenceInMinutes"))).alias("gain"),
+        (F.col("final_delay") - F.col("s.differenceInMinutes")).alias("gain"),
     )
 
 
@@ -99,15 +98,20 @@ def running_positions(current: DataFrame) -> DataFrame:
 
 
 def _history(examples: DataFrame, running: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Sum and count of earlier days' gains for each running run's key and day."""
-    daily = examples.groupBy(*keys, "day").agg(F.sum("gain").alias("g"), F.count(F.lit(1)).alias("n"))
-    asked = running.select(*keys, "day").distinct().select(*keys, "day", F.lit(0).cast("long").alias("g"), F.lit(0).cast("long").alias("n"))
-    merged = daily.unionByName(asked).groupBy(*keys, "day").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
+    """Weighted sum, weight and count of earlier days' gains for each running run's key and day."""
+    weight = F.lit(1.0) / (F.lit(1.0) + F.pow(F.col("gain") / HALF_WEIGHT, F.lit(2)))
+    daily = examples.groupBy(*keys, "day").agg(
+        F.sum(F.col("gain") * weight).alias("g"), F.sum(weight).alias("w"), F.count(F.lit(1)).alias("n")
+    )
+    nothing = [F.lit(0.0).alias("g"), F.lit(0.0).alias("w"), F.lit(0).cast("long").alias("n")]
+    asked = running.select(*keys, "day").distinct().select(*keys, "day", *nothing)
+    merged = daily.unionByName(asked).groupBy(*keys, "day").agg(*[F.sum(c).alias(c) for c in "gwn"])
     before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return merged.select(
         *keys,
         "day",
         F.sum("g").over(before).alias(f"{name}_g"),
+        F.sum("w").over(before).alias(f"{name}_w"),
         F.sum("n").over(before).alias(f"{name}_n"),
     )
 
@@ -128,8 +132,8 @@ def predict(positions: DataFrame, examples: DataFrame) -> DataFrame:
     gain: Column = F.lit(0.0)
     for name, _, _ in reversed(LEVELS):
         g = F.coalesce(F.col(f"{name}_g"), F.lit(0)).cast("double")
-        n = F.coalesce(F.col(f"{name}_n"), F.lit(0)).cast("double")
-        gain = (g + F.lit(SHRINK) * gain) / (n + F.lit(SHRINK))
+        w = F.coalesce(F.col(f"{name}_w"), F.lit(0.0))
+        gain = (g + F.lit(SHRINK) * gain) / (w + F.lit(SHRINK))
     basis: Column = F.lit(None)
     count: Column = F.lit(None)
     for name, _, least in reversed(LEVELS):

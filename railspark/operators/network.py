@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from railspark.operators.live import CURRENT_RUNS_NESTED_SQL
 from railspark.session import shared_dir
 
-MAX_ROUNDS = 200
 
 
 def station_links(current: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def station_codes(current: DataFrame) -> DataFrame:
     )
 
 
-def network_components(current: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def network_components(current: DataFrame) -> DataFrame:
     """Per station code: the component's smallest code and the component's size."""
     spark = current.sparkSession
     shared_dir(spark)
@@ -62,7 +61,7 @@ def network_components(current: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         .select("station_code", F.coalesce("label", "station_code").alias("label"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         via_links = (
             edges.join(labels.withColumnRenamed("station_code", "dst").withColumnRenamed("label", "nl"), "dst")
             .groupBy(F.col("src").alias("station_code"))

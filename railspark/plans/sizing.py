@@ -1,25 +1,10 @@
-"""Broadcast only what is proven small.
-
-A side is broadcast after a cheap count shows it under a row bound; past
-the bound the join is left to Spark's shuffle join (and adaptive
-execution), so a broadcast never grows with the data unchecked.
-"""
+"""Broadcast hints for lists whose size is fixed by the rail network."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound for derived small sides such as day lists or file winners.
-DEFAULT_MAX_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def lookup(df: DataFrame) -> DataFrame:
     """Broadcast a fixed reference list (stations, cause codes).

@@ -66,15 +66,13 @@ def merge_batch(store_path: str, batch: DataFrame) -> list[str]:
     return days
 
 
-def landing_batches(runs: DataFrame) -> list:
-    """The distinct landing times, oldest first: one batch each."""
-    return [r[0] for r in runs.select("landed_at").distinct().orderBy("landed_at").collect()]
-
-
 def merge_run_versions(runs: DataFrame, store_path: str) -> DataFrame:
-    """Apply every landing of ``runs`` in landing order; return the final table."""
-    for landed_at in landing_batches(runs):
-        merge_batch(store_path, runs.where(F.col("landed_at") == F.lit(landed_at)))
+    """Apply every landing of ``runs`` as one batch; return the final table.
+
+    The order of landings is part of how a run's latest record is chosen, so
+    one pass gives what merging them one by one would.
+    """
+    merge_batch(store_path, runs)
     return read_store(runs.sparkSession, store_path)
 
 

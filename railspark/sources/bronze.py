@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from railspark import schemas
 from railspark.operators.stops import BRONZE_STOPS_SQL, flatten_stops, parse_times, split_stray_days
-from railspark.sources.landing import spread
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +43,19 @@ def _write_days(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
+def replace_days(df: DataFrame, path: str, partition: str, days: list[dt.date]) -> None:
+    """Write the rows of the given days in place of what is stored for them.
+
+    Dynamic overwrite leaves a day as it is when it has no rows any more, so
+    such a day is written as an empty partition.
+    """
+    spark = df.sparkSession
+    _write_days(df, path, partition)
+    filled = {r[0] for r in df.select(partition).distinct().collect()}
+    for day in sorted(set(days) - filled):
+        spark.createDataFrame([], df.drop(partition).schema).write.mode("overwrite").parquet(f"{path}/{partition}={day}")
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """All bronze day partitions as one table; empty when nothing is stored yet."""
     try:
@@ -78,19 +90,19 @@ def ingest_runs_bronze(
     if runs_of_days.limit(1).count() == 0:
         log.info("bronze: no input, storage unchanged")
         return read_bronze(spark, bronze_path)
-    typed = parse_times(flatten_stops(spread(runs_of_days), keep=["landed_file", "file_day"]))
+    typed = parse_times(flatten_stops(runs_of_days, keep=["landed_file", "file_day"]))
     # Both writes read the typed stops; keep them (spilling to disk as needed)
     # rather than flattening twice.  Lost blocks are recomputed from lineage.
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept, stray = split_stray_days(typed)
-        _write_days(kept.select(*schemas.BRONZE_COLUMNS), bronze_path, "departureDate")
-        _write_days(stray.select(*QUARANTINE.fieldNames()), quarantine_path, "file_day")
+        days = [r[0] for r in runs_of_days.select("file_day").distinct().collect()]
+        replace_days(kept.select(*schemas.BRONZE_COLUMNS), bronze_path, "departureDate", days)
+        replace_days(stray.select(*QUARANTINE.fieldNames()), quarantine_path, "file_day", days)
     finally:
         typed.unpersist()
     written = read_bronze(spark, bronze_path)
-    days = runs_of_days.select("file_day").distinct()
-    for row in day_counts(written.join(days.withColumnRenamed("file_day", "departureDate"), "departureDate", "left_semi")).collect():
+    for row in day_counts(written.where(F.col("departureDate").isin(days))).collect():
         log.info("bronze day %s: %d stop rows", row["departureDate"], row["rows"])
     return written
 

@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions import file_name, landing_folder, run_file_day
-from railspark.plans.sizing import checked_broadcast
 
-DEFAULT_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def _instant(as_of: dt.datetime) -> Column:
+    """A point in time as a literal; one without a zone is taken as UTC, wherever the program runs."""
+    return F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
 def newest_run_files(runs: DataFrame) -> DataFrame:
@@ -36,48 +40,22 @@ def newest_run_files(runs: DataFrame) -> DataFrame:
     )
 
 
-# Most landed day files one read may select by name; beyond it the choice is joined.
-MAX_LISTED_FILES = 100_000
-
-
 def read_runs(runs: DataFrame) -> DataFrame:
     """Run records of each service day from its newest landed file.
 
     Every column unchanged (repeats kept), plus ``file_day``.  The winning
-    files (one per folder and day: metadata, not data) are listed first and
-    selected with an IN filter that reaches the Parquet scan, so the run
-    table is neither joined nor shuffled here.  Past ``MAX_LISTED_FILES`` the
-    list is joined instead, broadcast only after a size check.
+    files, one row per folder and day, are found first and the records
+    semi-joined with them; Spark broadcasts that list when its measured size
+    allows, so the run records are normally not shuffled.
     """
     winners = newest_run_files(runs).select("landed_file")
-    listed = [r[0] for r in winners.limit(MAX_LISTED_FILES + 1).collect()]
-    if len(listed) <= MAX_LISTED_FILES:
-        chosen = runs.where(F.col("landed_file").isin(listed))
-    else:
-        chosen = runs.join(checked_broadcast(winners), "landed_file", "left_semi")
+    chosen = runs.join(winners, "landed_file", "left_semi")
     chosen = chosen.withColumn("file_day", run_file_day(F.col("landed_file")))
     return chosen.select(
         "landed_file", "landed_at", "file_day", *[c for c in runs.columns if c not in ("landed_file", "landed_at")]
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that came in fewer splits than the cluster has cores.
-
-    A landed table written as one large row group is read by one task;
-    the per-stop work after it would then run on one core.  Large inputs
-    arrive in many splits and pass through unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the plan as it is
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_stop_count(runs: DataFrame) -> DataFrame:
     """The flat view of run records: timeTableRows replaced by its length."""
     cols = [c for c in runs.columns if c != "timeTableRows"]
@@ -126,7 +104,7 @@ def load_plan(
     before ``as_of``.  A day's newest run file is stale when its age in whole
     days reaches ``ttl_days``.
     """
-    as_of_ts = F.lit(as_of).cast("timestamp")
+    as_of_ts = _instant(as_of)
     if day is not None:
         wanted = F.array(F.lit(day).cast("date"))
     else:
@@ -161,7 +139,7 @@ def expired_inputs(
 ) -> DataFrame:
     """Landed JSON files older than their dataset's lifetime; nothing is deleted."""
     ttl = F.when(file_name(F.col("path")) == "stations.json", station_ttl_days).otherwise(ttl_days)
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_interval(days=ttl)
+    cutoff = _instant(as_of) - F.make_interval(days=ttl)
     return (
         listing.where(F.col("path").endswith(".json"))
         .where(F.col("modification_time") < cutoff)

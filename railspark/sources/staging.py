@@ -15,6 +15,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from railspark import schemas
 from railspark.sources.landing import READ_RUNS_VIEW_SQL
 
+# Staged instants keep their microseconds.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 STAGED = StructType(list(schemas.LANDED_RUN.fields) + [StructField("file_day", DateType())])
 
 
@@ -24,6 +27,7 @@ def write_staging(runs_of_days: DataFrame, path: str) -> None:
         runs_of_days.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("encoding", "UTF-8")
+        .option("timestampFormat", TIME_FORMAT)
         .option("ignoreNullFields", "false")
         .partitionBy("file_day")
         .json(path)
@@ -32,7 +36,7 @@ def write_staging(runs_of_days: DataFrame, path: str) -> None:
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Staged records with the fixed schema, failing on malformed lines."""
-    df = spark.read.schema(STAGED).option("mode", "FAILFAST").json(path)
+    df = spark.read.schema(STAGED).option("mode", "FAILFAST").option("timestampFormat", TIME_FORMAT).json(path)
     cols = ["landed_file", "landed_at", "file_day"] + [
         c for c in schemas.LANDED_RUN.fieldNames() if c not in ("landed_file", "landed_at")
     ]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.operators import model, punctuality, stops
+from railspark.sources.bronze import replace_days
 from railspark.streaming.ingest import BronzeIngest
 from railspark.streaming.newest import start
 from railspark.streaming.sources import run_to_end
@@ -38,13 +39,8 @@ class GoldRefresh(BronzeIngest):
         super().rebuild(days)
         stored = self.bronze()
         touched = stored.where(F.col("departureDate").isin(days))
-        (
-            punctuality.daily_punctuality(fact_of(touched))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("departure_date")
-            .parquet(self.daily_path)
-        )
+        daily = punctuality.daily_punctuality(fact_of(touched)).checkpoint()
+        replace_days(daily, self.daily_path, "departure_date", days)
         # The station table reads the whole bronze; checkpoint before replacing it.
         station = punctuality.station_punctuality(fact_of(stored), self.dim).checkpoint()
         station.write.mode("overwrite").parquet(self.station_path)

@@ -38,6 +38,7 @@ class LiveTable:
     def __init__(self, spark, root: str, summary: DataFrame, names: DataFrame):
         self.spark = spark
         self.path = f"{root}/live_trains"
+        self.newest_path = f"{root}/live_snapshot"
         self.summary = summary
         self.names = names
 
@@ -49,21 +50,31 @@ class LiveTable:
                 return self.spark.createDataFrame([], STORED_SCHEMA)
             raise
 
+    def held(self) -> int | None:
+        """Time of the stored snapshot in microseconds, kept apart since a snapshot may locate no train."""
+        try:
+            return self.spark.read.schema("micros long").parquet(self.newest_path).agg(F.max("micros")).first()[0]
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err.getCondition() or err):
+                return None
+            raise
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        newest = batch.agg(F.max("snapshot_time")).first()[0]
+        newest = batch.agg(F.unix_micros(F.max("snapshot_time"))).first()[0]
         if newest is None:
             return
         current = self.stored()
-        held = current.agg(F.max("snapshot_time")).first()[0]
+        held = self.held()
         if held is not None and newest < held:
             return
-        snap = batch.where(F.col("snapshot_time") == F.lit(newest))
+        snap = batch.where(F.unix_micros("snapshot_time") == newest)
         rows = live.live_trains(live.read_positions(snap), self.summary, self.names, keep=("snapshot_file",))
         if held is not None and newest == held:
             files = [r[0] for r in snap.select("snapshot_file").distinct().collect()]
             rows = current.where(~F.col("snapshot_file").isin(files)).unionByName(rows)
         # Materialise before replacing the table the rows may have been read from.
         rows.checkpoint().write.mode("overwrite").parquet(self.path)
+        self.spark.createDataFrame([(newest,)], "micros long").coalesce(1).write.mode("overwrite").parquet(self.newest_path)
 
     def table(self) -> DataFrame:
         return self.stored().select(*LIVE_COLUMNS)

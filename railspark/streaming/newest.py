@@ -2,7 +2,7 @@
 
 Records of the newest file per (folder, day) are kept in a nested run
 store, Parquet partitioned by folder and day: a newer file replaces just
-its own partition.  A small manifest (folder, file_day, landed_at,
+its own partition.  A small manifest (folder, file_day, landing time,
 landed_file) records which file each partition holds; a batch applies a
 day only when its file is newer (landing time, then path), so an older
 file arriving late never replaces a newer one and a replayed batch
@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from railspark import schemas
 from railspark.functions import landing_folder, run_file_day
 
-MANIFEST_SCHEMA = "folder string, file_day date, landed_at timestamp, landed_file string"
+MANIFEST_SCHEMA = "folder string, file_day date, landed_micros long, landed_file string"
 STORE = StructType(
     list(schemas.LANDED_RUN.fields) + [StructField("folder", StringType()), StructField("file_day", DateType())]
 )
@@ -58,8 +58,8 @@ class NewestFileStore:
             if "PATH_NOT_FOUND" in str(err.getCondition() or err):
                 return {}
             raise
-        latest = df.groupBy("folder", "file_day").agg(F.max(F.struct("landed_at", "landed_file")).alias("m"))
-        return {(r.folder, r.file_day): (r.m.landed_at, r.m.landed_file) for r in latest.collect()}
+        latest = df.groupBy("folder", "file_day").agg(F.max(F.struct("landed_micros", "landed_file")).alias("m"))
+        return {(r.folder, r.file_day): (r.m.landed_micros, r.m.landed_file) for r in latest.collect()}
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         tagged = (
@@ -67,11 +67,13 @@ class NewestFileStore:
             .withColumn("folder", landing_folder(F.col("landed_file")))
             .where(F.col("file_day").isNotNull())
         )
-        files = tagged.groupBy("landed_file", "folder", "file_day").agg(F.max("landed_at").alias("landed_at")).collect()
+        files = tagged.groupBy("landed_file", "folder", "file_day").agg(
+            F.unix_micros(F.max("landed_at")).alias("landed_micros")
+        ).collect()
         applied = self.manifest()
         winners: dict = {}
         for f in files:
-            key, cand = (f.folder, f.file_day), (f.landed_at, f.landed_file)
+            key, cand = (f.folder, f.file_day), (f.landed_micros, f.landed_file)
             if key in applied and cand <= applied[key]:
                 continue
             if key not in winners or cand > winners[key]:
@@ -87,11 +89,12 @@ class NewestFileStore:
             .partitionBy("folder", "file_day")
             .parquet(self.store_path)
         )
+        if self.on_days is not None:
+            self.on_days(sorted({k[1] for k in winners}))
+        # Last, so that a batch that fails on the way is applied in full when it is repeated.
         self.spark.createDataFrame(
             [(k[0], k[1], v[0], v[1]) for k, v in winners.items()], MANIFEST_SCHEMA
         ).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        if self.on_days is not None:
-            self.on_days(sorted({k[1] for k in winners}))
 
 
 def start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, processing_time: str = "10 minutes"):

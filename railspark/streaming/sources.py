@@ -10,12 +10,13 @@ from railspark.sources.tables import TABLE_SCHEMAS
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of one landed table as they appear in ``data_dir``.
 
-    The folder may hold other tables; a glob filter keeps this table's files.
+    The table may be single files or folders of part files named after it;
+    the folder may hold other tables.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def folder_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:

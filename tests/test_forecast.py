@@ -17,7 +17,9 @@ def brute_force(examples, positions):
         basis, count = "persistence", 0
         for name, keys, least in reversed(forecast.LEVELS):
             hist = [e.gain for e in examples if e.day < p.day and all(getattr(e, k) == getattr(p, k) for k in keys)]
-            gain = (sum(hist) + forecast.SHRINK * gain) / (len(hist) + forecast.SHRINK)
+            weights = [1 / (1 + (g / forecast.HALF_WEIGHT) ** 2) for g in hist]
+            total = sum(g * w for g, w in zip(hist, weights))
+            gain = (total + forecast.SHRINK * gain) / (sum(weights) + forecast.SHRINK)
             if len(hist) >= least:
                 basis, count = name, len(hist)
         out[(p.departureDate, p.trainNumber)] = (round(p.current_delay + gain, 1), basis, count)

@@ -39,5 +39,4 @@ def test_day_filter_prunes_bronze_partitions(spark, out_dir):
 
 def test_newest_file_choice_does_not_shuffle_runs(spark):
     text = plan(jobs.read_runs(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [In(landed_file" in text
-    assert "Exchange" not in text and "Join" not in text
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
