@@ -1,9 +1,9 @@
-"""Removal of runs of lines that an earlier text has too, found by winnowing.
+"""Removal of runs of lines that an earlier text has too.
 
-The fingerprint of a place is a hash of two neighbouring lines. Of every window of two fingerprints the smaller is
-selected, so that any run of three lines that two texts share has a selected fingerprint in both. Each selected
-fingerprint is extended to the line on either side and joined with the earliest place that has the same three lines;
-matches that touch are one run. All of it is expressions over arrays and joins of narrow rows.
+How much a run says counts, not how many lines it has: one long line is enough. A run of any length is covered by
+its shortest parts that are large enough, from each of its lines on and up to each of its lines. So only those are
+hashed, a few per line, and a line goes when it is in one whose hash occurs at an earlier place. All of it is
+expressions over arrays, an aggregate that combines before the shuffle, and a join of narrow rows.
 """
 
 from __future__ import annotations
@@ -11,40 +11,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.text import WORD, bind, stored
+from railspark.llm.text import SPACES, WORD, bind, stored
+
+# Words of the smallest run that is removed. As every line counted has one, no such part has more lines than this.
+RUN_WORDS = 3
+# Text without spaces between its words counts one for so many bytes.
+_WORD_BYTES = 8
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _matches(hashes: Column) -> Column:
-    """Every selected fingerprint with one more line, as (hash of the three lines, first line).
+def _size(line: Column) -> Column:
+    """Words of a line that has one, up to RUN_WORDS."""
+    n_bytes = F.octet_length(F.btrim(line, F.lit(" \t\r")))
+    size = F.lit(1)
+    for n in range(2, RUN_WORDS + 1):
+        size = F.when((n_bytes >= n * _WORD_BYTES) | line.rlike(SPACES.join([WORD] * n)), n).otherwise(size)
+    return size
+
+
+def _runs(lines: Column) -> Column:
+    """The runs to compare, as (hash, first line, last line), from the hash and size of every line.
 
-    Windows whose smaller fingerprint comes first are extended to the right, the others to the left.
+    Those are the runs that are large enough, but not without their first line or not without their last. A text
+    that is too small as a whole is one run, which equals only other whole texts.
     """
-    def window(i: Column) -> Column:
-        a, b, c = (F.get(hashes, i + n)["hash"] for n in range(3))
-        left, right = F.xxhash64(a, b), F.xxhash64(b, c)
-        extended = F.when(left <= right, F.xxhash64(left, c, F.lit(1))).otherwise(F.xxhash64(a, right, F.lit(0)))
-        return F.struct(extended.alias("lines"), i.alias("nth"))
+    def run(i: Column, n: int) -> Column:
+        part = [F.get(lines, i + k) for k in range(n)]
+        size = lambda some: sum((line["size"] for line in some), F.lit(0))
+        smallest = (size(part) >= RUN_WORDS) & ((size(part[1:]) < RUN_WORDS) | (size(part[:-1]) < RUN_WORDS))
+        return F.when(smallest, F.struct(F.xxhash64(*(line["hash"] for line in part)).alias("lines"), i.alias("nth"), (i + n - 1).alias("last")))
 
-    return F.when(F.size(hashes) >= 3, F.transform(F.sequence(F.lit(0), F.size(hashes) - 3), window))
+    at = F.sequence(F.lit(0), F.size(lines) - 1)
+    runs = F.flatten(F.transform(at, lambda i: F.array(*(run(i, n) for n in range(1, RUN_WORDS + 1)))))
+    total = F.aggregate(lines, F.lit(0), lambda size, line: size + line["size"])
+    text = F.struct(F.xxhash64(F.lit("text"), lines["hash"]).alias("lines"), F.lit(0).alias("nth"), (F.size(lines) - 1).alias("last"))
+    found = F.when(total < RUN_WORDS, F.array(text)).otherwise(F.filter(runs, lambda r: r.isNotNull()))
+    return F.when(F.size(lines) > 0, found)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, nth): lines in a run of three or more that begins earlier, in a smaller doc_id or further up.
+    """(doc_id, nth): lines in a run of RUN_WORDS words that begins earlier, in a smaller doc_id or further up.
 
-    Lines without a word are skipped over and never counted; ``nth`` numbers the others from 0.
+    Of texts with fewer words the later copies count too. Lines without a word are skipped over and never counted;
+    ``nth`` numbers the others from 0.
     """
     full = F.filter(_lines(F.col("text")), lambda line: line.rlike(WORD))
-    hashed = F.transform(full, lambda line: F.struct(F.xxhash64(line).alias("hash")))
-    found = docs.select("doc_id", F.explode(bind(hashed, _matches)).alias("m")).select("doc_id", "m.lines", "m.nth")
-    found = stored(found, "line-fingerprints")
+    hashed = F.transform(full, lambda line: F.struct(F.xxhash64(line).alias("hash"), _size(line).alias("size")))
+    found = docs.select("doc_id", F.explode(bind(hashed, _runs)).alias("m")).select("doc_id", "m.*")
+    found = stored(found, "line-runs")
     place = F.struct("doc_id", "nth")
-    first = found.groupBy("lines").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    first = found.groupBy("lines").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first <> final")
     later = found.join(first.select("lines", "first"), "lines").where(~place.eqNullSafe(F.col("first")))
-    return later.select("doc_id", F.explode(F.sequence("nth", F.col("nth") + 2)).alias("nth")).distinct()
+    return later.select("doc_id", F.explode(F.sequence("nth", "last")).alias("nth")).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -75,19 +75,42 @@ def test_passages_that_occur_twice_are_removed(docs, texts):
     assert by_id(word_trees.remaining_digests(docs), "n_words", "n_removed", "kept_sha256") == expected
 
 
-def test_runs_of_lines_that_occur_earlier_are_removed(docs, texts):
+def without_repeated_lines(texts):
+    """Compares runs of every length: those of three words, or of 24 bytes where words are not separated, are removed."""
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
         rows = (text or "").split("\n")
         full = [j for j, line in enumerate(rows) if line.split()]
+        size = {j: max(len(rows[j].split()), len(rows[j].strip().encode()) // 8) for j in full}
         gone = set()
-        for at in range(len(full) - 2):
-            run = tuple(rows[j] for j in full[at : at + 3])
-            if run in seen:
-                gone |= set(full[at : at + 3])
-            seen.add(run)
+        for at in range(len(full)):
+            for end in range(at + 1, len(full) + 1):
+                run = tuple(rows[j] for j in full[at:end])
+                if sum(size[j] for j in full[at:end]) < 3:
+                    if end - at < len(full):
+                        continue
+                    run = ("whole text", run)
+                if run in seen:
+                    gone |= set(full[at:end])
+                seen.add(run)
         expected[i] = (len(gone), "\n".join(line for j, line in enumerate(rows) if j not in gone))
-    assert by_id(lines.remove_repeated_lines(docs), "n_removed", "kept") == expected
+    return expected
+
+
+def test_runs_of_lines_that_occur_earlier_are_removed(docs, texts):
+    assert by_id(lines.remove_repeated_lines(docs), "n_removed", "kept") == without_repeated_lines(texts)
+
+
+def test_repeats_of_one_and_two_lines_are_removed(spark):
+    """Made-up texts that share one line, two short lines, or all of their few words."""
+    rows = [
+        "all rights are reserved\nfirst", "second\n\nall rights are reserved", "all rights are reserved", "one\ntwo more\nthird", "fourth\none\ntwo more",
+        "one\nfifth", "one", "one", "yes\nno", "yes\nno", "版权所有不得转载或者复制", "sixth\n版权所有不得转载或者复制", "yes\n" + " " * 30 + "one", "no\n" + " " * 30 + "one",
+    ]
+    kept = {i: k for i, (_, k) in by_id(lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")), "n_removed", "kept").items()}
+    changed = {1: "second\n", 2: "", 4: "fourth", 7: "", 9: "", 11: "sixth"}
+    assert kept == dict(enumerate(rows)) | changed
+    assert kept == {i: k for i, (_, k) in without_repeated_lines(dict(enumerate(rows))).items()}
 
 
 @pytest.mark.parametrize(("words", "percent"), [(3, 85), (5, 80)])
