@@ -133,7 +133,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     places = repeated_places(docs, BYTES)
-    marks = whole(places.where("not first")).unionByName(resolve(docs, places, BYTES, later_windows))
+    marks = whole(places.where("not first")).unionByName(resolve(docs, places, BYTES, later_windows, keep_first=True))
     return with_runs(docs, marks).withColumn("r", cut("text", "runs")).select("doc_id", "r.*")
 
 

@@ -4,7 +4,8 @@ A window is a fixed number of consecutive symbols of one document, bytes or word
 smallest hash among the short grams inside it, so equal windows have equal keys, and neighbouring windows mostly
 share one. A run of neighbours with one key is a snippet. Only keys that occur at more than one place matter; of
 equal snippets one stands for all; and only keys with different snippets need an index of their text to tell which
-windows they share.
+windows they share. A phrase that very many texts have in different surroundings gives one key more snippets than a
+task can index; their windows are compared by hash, which Spark spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -81,28 +82,66 @@ def repeated_places(docs: DataFrame, windows: Windows) -> DataFrame:
     first: no equal snippet lies earlier; alone: no equal snippet lies elsewhere; mixed: other snippets share the
     key. Rows that repeat a document count as one place.
     """
-    flagged = """
-        select doc_id, key, place, (doc_id, place) <=> lo as first, lo <=> hi as alone, low <> high as mixed
-        from (select *, min(digest) over (partition by key) as low, max(digest) over (partition by key) as high
-              from (select *, min((doc_id, place)) over (partition by key, digest) as lo,
-                           max((doc_id, place)) over (partition by key, digest) as hi
-                    from {rows}))
-        where low <> high or not lo <=> hi
-    """
-    rows = _places(docs, windows)
-    return stored(rows.sparkSession.sql(flagged, rows=rows.repartition("key")), "repeated-places")
+    # The smaller sides are stored, so that Spark can split a frequent key of the larger ones among tasks.
+    rows = stored(_places(docs, windows), "places")
+    place = F.struct("doc_id", "place")
+    mixed = rows.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high")
+    mixed = stored(mixed.select("key", F.lit(True).alias("mixed")), "mixed-keys")
+    equal = rows.groupBy("key", "digest").agg(F.min(place).alias("lo"), F.max(place).alias("hi"))
+    equal = stored(equal.join(mixed, "key", "left").where("mixed or not lo <=> hi"), "equal-snippets")
+    flags = [place.eqNullSafe(F.col("lo")).alias("first"), F.expr("lo <=> hi as alone"), F.expr("mixed is not null as mixed")]
+    return stored(rows.join(equal, ["key", "digest"]).select("doc_id", "key", "place", *flags), "repeated-places")
+
+
+def _with_found(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+    """doc_id, text and ``found``, the given columns of its places, of every document that has places."""
+    per_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("found")).withColumnRenamed("doc_id", "_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return texts.select("doc_id", "text", "found")
+
 
+def _repeated_by_hash(docs: DataFrame, places: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:
+    """(doc_id, start, stop): windows of the places that occur twice or more among them, by a hash of each whole window."""
 
-def resolve(docs: DataFrame, places: DataFrame, windows: Windows, repeated: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, found in zip(*(batch.column(c) for c in range(3)), strict=True):
+                symbols = windows.symbols((text.as_py() or "").encode())
+                raw, size = symbols.tobytes(), symbols.itemsize
+                spans = [divmod(one["place"], 256) for one in found.as_py()]
+                starts = np.concatenate([np.arange(start, start + count) for start, count in spans])
+                hashes = [xxhash.xxh3_64_intdigest(raw[a : a + windows.length * size]) for a in (starts * size).tolist()]
+                columns = [pa.array([doc.as_py()] * len(starts), pa.int64()), pa.array(starts), pa.array(np.array(hashes, np.uint64).view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "window"])
+
+    rows = stored(_with_found(docs, places, "place").mapInArrow(run, "doc_id long, start long, window long"), "window-hashes")
+    place = F.struct("doc_id", "start")
+    often = rows.groupBy("window").agg(F.min(place).alias("lo"), F.max(place).alias("hi")).where("not lo <=> hi")
+    found = rows.join(stored(often.select("window", "lo"), "frequent-windows"), "window")
+    found = found.where(~place.eqNullSafe(F.col("lo"))) if keep_first else found
+    return found.select("doc_id", "start", (F.col("start") + 1).alias("stop")).distinct()
+
+
+def resolve(
+    docs: DataFrame, places: DataFrame, windows: Windows, repeated: Callable[[list[np.ndarray]], np.ndarray], keep_first: bool
+) -> DataFrame:
     """(doc_id, start, stop): runs of windows that ``repeated`` finds among the first snippets of mixed keys.
 
     ``repeated`` gets the symbols of the snippets of one bucket in the order of the corpus and returns a flag for
-    each window of each of them. The number of buckets follows the amount of text, so that each stays small.
+    each window of each of them. The number of buckets follows the amount of text, so that each stays small. Keys with
+    too much text for a bucket are left to hashes of their windows; ``keep_first`` says whether ``repeated`` leaves out
+    the earliest of equal windows.
     """
     wanted = places.where("first and mixed").select("doc_id", "key", "place").distinct()
     size = np.dtype(windows.symbols(b"").dtype).itemsize
-    total = wanted.agg(F.sum((F.col("place") % 256 + windows.length) * size)).first()[0] or 0
-    n_buckets = 1 + total // BUCKET_BYTES
+    sizes = wanted.groupBy("key").agg(F.sum((F.col("place") % 256 + windows.length) * size).alias("n_bytes"))
+    total, largest = sizes.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
+    n_buckets = 1 + (total or 0) // BUCKET_BYTES
+    by_hash = None
+    if (largest or 0) > BUCKET_BYTES // 4:
+        large = stored(sizes.where(F.col("n_bytes") > BUCKET_BYTES // 4).select("key"), "large-keys")
+        by_hash = _repeated_by_hash(docs, wanted.join(large, "key", "left_semi"), windows, keep_first)
+        wanted = wanted.join(large, "key", "left_anti")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +155,8 @@ def resolve(docs: DataFrame, places: DataFrame, windows: Windows, repeated: Call
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "bucket", "start", "symbols"])
 
     def index(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        again = table.select(["doc_id", "start"]).to_pandas().duplicated()  # of rows that repeat a document
+        table = table.filter(pa.array(~again.to_numpy())).sort_by([("doc_id", "ascending"), ("start", "ascending")])
         parts = [np.frombuffer(b.as_py(), windows.symbols(b"").dtype) for b in table.column("symbols")]
         counts = np.array([len(p) - windows.length + 1 for p in parts])
         flags = repeated(parts)
@@ -131,11 +171,10 @@ def resolve(docs: DataFrame, places: DataFrame, windows: Windows, repeated: Call
         ids = table.column("doc_id").take(pa.array(of))
         return pa.table({"doc_id": ids, "start": pa.array(lows + first), "stop": pa.array(highs + first + 1)})
 
-    bucket = F.pmod(F.xxhash64("key"), F.lit(n_buckets)).cast("int").alias("bucket")
-    per_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("place", bucket)).alias("found")).withColumnRenamed("doc_id", "_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id")))
-    parts = texts.select("doc_id", "text", "found").mapInArrow(cut, "doc_id long, bucket int, start long, symbols binary")
-    return stored(parts.groupBy("bucket").applyInArrow(index, "doc_id long, start long, stop long"), "repeated-windows")
+    bucket = F.pmod(F.xxhash64("key"), F.lit(n_buckets)).cast("int")
+    parts = _with_found(docs, wanted.withColumn("bucket", bucket), "place", "bucket").mapInArrow(cut, "doc_id long, bucket int, start long, symbols binary")
+    indexed = stored(parts.groupBy("bucket").applyInArrow(index, "doc_id long, start long, stop long"), "repeated-windows")
+    return indexed if by_hash is None else indexed.unionByName(by_hash)
 
 
 def with_runs(docs: DataFrame, marks: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     places = repeated_places(docs, WORDS)
-    marks = whole(places.where("not alone")).unionByName(resolve(docs, places, WORDS, repeated_windows))
+    marks = whole(places.where("not alone")).unionByName(resolve(docs, places, WORDS, repeated_windows, keep_first=False))
     return with_runs(docs, marks).withColumn("r", cut("text", "runs")).select("doc_id", "r.*")
 
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from railspark.llm import byte_index, chat, exact, ledger, lines, mixing, near, packing, toxicity, word_trees
+from railspark.llm import byte_index, chat, exact, ledger, lines, mixing, near, packing, repeats, toxicity, word_trees
 
 DOCS = "doc_id long, text string, source string, size string, kept string"
 
@@ -51,7 +51,7 @@ def by_id(df, *columns):
     return {r["doc_id"]: tuple(r[c] for c in columns) for r in df.collect()}
 
 
-def test_bytes_that_begin_earlier_are_removed(docs, texts):
+def without_earlier_bytes(texts):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
         raw = (text or "").encode()
@@ -62,17 +62,50 @@ def test_bytes_that_begin_earlier_are_removed(docs, texts):
             seen.add(raw[at : at + 100])
         spans = len(re.findall(b"\1+", bytes(gone)))
         expected[i] = (len(raw), sum(gone), spans, sha(bytes(b for b, g in zip(raw, gone) if not g)))
-    assert by_id(byte_index.remaining_digests(docs), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    return expected
 
 
-def test_passages_that_occur_twice_are_removed(docs, texts):
+def without_repeated_passages(texts):
     words = {i: (t or "").encode().split() for i, t in texts.items()}
     count = Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
     expected = {}
     for i, w in words.items():
         gone = {j + k for j in range(len(w) - 34) if count[tuple(w[j : j + 35])] > 1 for k in range(35)}
         expected[i] = (len(w), len(gone), sha(b" ".join(x for j, x in enumerate(w) if j not in gone)))
-    assert by_id(word_trees.remaining_digests(docs), "n_words", "n_removed", "kept_sha256") == expected
+    return expected
+
+
+def test_bytes_that_begin_earlier_are_removed(docs, texts):
+    assert by_id(byte_index.remaining_digests(docs), "n_bytes", "n_removed", "n_spans", "kept_sha256") == without_earlier_bytes(texts)
+
+
+def test_passages_that_occur_twice_are_removed(docs, texts):
+    assert by_id(word_trees.remaining_digests(docs), "n_words", "n_removed", "kept_sha256") == without_repeated_passages(texts)
+
+
+@pytest.mark.parametrize(
+    ("module", "index", "columns", "expected"),
+    [
+        (byte_index, "later_windows", ("n_bytes", "n_removed", "n_spans", "kept_sha256"), without_earlier_bytes),
+        (word_trees, "repeated_windows", ("n_words", "n_removed", "kept_sha256"), without_repeated_passages),
+    ],
+)
+def test_a_phrase_in_many_texts_is_not_indexed_in_one_task(spark, monkeypatch, module, index, columns, expected):
+    """Made-up texts that share a phrase shorter than a window, some of them with the words around it."""
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    phrase, around = words(12), [words(30) for _ in range(8)]
+    rows = {i: f"{words(20)} {rng.choice(around) if i % 3 == 0 else words(30)} {phrase} {words(30)}" for i in range(300)}
+    found = getattr(module, index)
+
+    def small_only(parts):
+        assert sum(p.nbytes for p in parts) < 20_000
+        return found(parts)
+
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 8000)
+    monkeypatch.setattr(module, index, small_only)
+    table = spark.createDataFrame([*rows.items(), (0, rows[0])], "doc_id long, text string")
+    assert by_id(module.remaining_digests(table), *columns) == expected(rows)
 
 
 def without_repeated_lines(texts):
