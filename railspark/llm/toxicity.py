@@ -180,6 +180,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Dictionaries:
             wording.append(f" {' '.join(marked)} ".encode())
     ordinary = _train(ORDINARY_BYTES, [b" " + b" ".join(sorted(set(_windows(t)))[:: 1 + len(t) // 2000]) + b" " for t in plain])
     extra = _train(TOXIC_BYTES, wording) if wording else b""
+    # Training keeps what fits its size. The other stems are put before it, so that none is lost.
+    extra = b"".join(f" {stem}".encode() for stem in sorted(stems) if stem.encode() not in extra) + extra
     trained = Dictionaries(ordinary[: len(extra)] + ordinary, ordinary + extra)
     x = _features(trained.ordinary, trained.toxic, texts[0] + texts[1])
     y = np.repeat([0.0, 1.0], [len(texts[0]), len(texts[1])])

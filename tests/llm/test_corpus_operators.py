@@ -291,6 +291,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(wrong) <= 6
 
 
+def test_all_toxic_words_are_learnt(spark):
+    """Made-up texts with 400 invented slurs, more than a small dictionary holds."""
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    slurs = list({slur[:4]: slur for slur in (word(10) for _ in range(500))}.values())[:400]  # no two begin alike
+    orders = [rng.sample(slurs, 400) for _ in range(20)]  # each in twenty texts, with others each time
+    rows = [(i, " ".join([word(7) for _ in range(30)] + ([order[i] for order in orders] if i < 400 else [])), int(i < 400)) for i in range(800)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert [s for s in slurs if s.encode() not in model.toxic] == []
+
+
 @pytest.mark.parametrize(
     "operator",
     [
