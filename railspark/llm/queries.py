@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.llm import byte_index, exact, ledger, lines, mixing, near, packing, toxicity, word_trees
+from railspark.llm import byte_index, exact, ledger, lines, mixing, near, packing, phrases, toxicity, word_trees
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without runs of lines that an earlier one has."""
     return lines.remaining_digests(table(spark, data_dir, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
