@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.llm import byte_index, exact, ledger, lines, mixing, near, packing, phrases, toxicity, word_trees
+from railspark.llm import byte_index, exact, ledger, lines, mixing, near, packing, phrases, search, toxicity, word_trees
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
