@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.llm import byte_index, exact, ledger, lines, mixing, near, packing, phrases, search, toxicity, word_trees
+from railspark.llm import byte_index, exact, ledger, lines, main_text, mixing, near, packing, phrases, search, toxicity, word_trees
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return main_text.main_text(table(spark, data_dir, "pages"))

@@ -28,8 +28,9 @@ TOP = 10
 PAIRED_TERMS = 64
 # A pass answers as many queries as have this many terms in all.
 TERMS_AT_ONCE = 1_000_000
+# Bytes of text in a block of the index.
+BLOCK = 4 << 20
 
-_BLOCK = 4 << 20
 _NO_ID = -(1 << 63)
 _LETTERS = frozenset(b"0123456789abcdefghijklmnopqrstuvwxyz")
 _UPPER = bytes(range(65, 91))
@@ -43,7 +44,7 @@ def terms_of(text: str | None) -> np.ndarray:
     return np.unique(word_hashes((text or "").encode().translate(_PLAIN)))
 
 
-def _postings(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+def _postings(docs: DataFrame, vocabulary: np.ndarray, block_bytes: int) -> DataFrame:
     """One row per block of documents: ids, number of terms, and where and how often the vocabulary's terms occur."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -77,7 +78,7 @@ def _postings(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
                 ids.append(_NO_ID if doc is None else doc)
                 texts.append((text.as_py() or "").encode())
                 size += len(texts[-1])
-                if size > _BLOCK:
+                if size > block_bytes:
                     yield pa.RecordBatch.from_pylist([block(ids, texts)], schema)
                     ids, texts, size = [], [], 0
         if ids:
@@ -229,7 +230,7 @@ def _in_turns(items: DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
         yield ids, queries
 
 
-def best_documents(docs: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:
+def best_documents(docs: DataFrame, items: DataFrame, top: int = TOP, block_bytes: int = BLOCK) -> DataFrame:
     """The highest-scoring documents of every item: item_id, rank (from 1), doc_id and score.
 
     Takes doc_id and text of the documents, item_id and text of the items. A document's score sums, over the distinct
@@ -247,7 +248,7 @@ def best_documents(docs: DataFrame, items: DataFrame, top: int = TOP) -> DataFra
         if not len(vocabulary):
             continue
         queries = [np.searchsorted(vocabulary, q) for q in queries]
-        postings = stored(_postings(docs, vocabulary), "search-postings")
+        postings = stored(_postings(docs, vocabulary, block_bytes), "search-postings")
         n, total, weights, n_docs = _weights(postings, vocabulary)
         paired = np.argsort(-n_docs, kind="stable")[:PAIRED_TERMS]
         index = stored(_index(postings, n, total, weights, paired), "search-index")

@@ -56,7 +56,7 @@ def test_answers_equal_scoring_every_document(spark, rows, monkeypatch, top, blo
     """The second case cuts the documents into many blocks and answers the queries in several turns."""
     monkeypatch.setattr(search, "TERMS_AT_ONCE", turn)
     docs, items = rows
-    found = search.best_documents(spark.createDataFrame(docs, DOCS).repartition(2), spark.createDataFrame(items, ITEMS), top)
+    found = search.best_documents(spark.createDataFrame(docs, DOCS).repartition(2), spark.createDataFrame(items, ITEMS), top, block)
     assert sorted(map(tuple, found.collect()), key=repr) == ranked(docs, items, top)
 
 
