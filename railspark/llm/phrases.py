@@ -1,12 +1,12 @@
 """Phrases whose words occur together more often than their parts suggest, mined from a sample and counted exactly.
 
-A sample of the documents proposes the frequent phrases. One pass over all documents then counts every phrase whose
+A sample of the documents proposes the frequent phrases. A pass over all documents counts, by hash, every phrase whose
 two shorter parts (without its last word, without its first) are proposed: the proposals and the border around them.
-If a phrase on the border turns out frequent, further passes count what it makes possible, until nothing new is
-frequent. The result is exact whatever the sample holds; a bad sample only costs passes.
+A last pass counts the text of what was frequent. Where a phrase on the border was frequent, it also counts all longer
+phrases that this makes possible, so that nothing is missing whatever the sample holds.
 
-Proposals reach the tasks as a table of bits of fixed size, one bit per hash. Two phrases on one bit make a task
-count a phrase too many, never one too few.
+Proposals and frequent phrases reach the tasks as tables of bits of fixed size, one bit per hash. Two phrases on one bit
+make a task count a phrase too many, never one too few.
 """
 
 from __future__ import annotations
@@ -35,11 +35,10 @@ SAMPLE_MARGIN = 0.5
 FILTER_BITS = 1 << 26
 
 _CHUNK = 1 << 20
-_HELD = 1 << 20
+_HELD = 1 << 22
 _UPPER = bytes(range(65, 91))
 _ENDS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(_UPPER + _ENDS + b"\t", _UPPER.lower() + b"\n" * len(_ENDS) + b" ")
-_COUNTED = "lang string, length int, phrase string, code long, count long"
 
 
 def _chunks(texts: list[bytes]) -> Iterator[bytes]:
@@ -57,89 +56,106 @@ def _has(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
 
 
-def _count(chunk: bytes, salt: np.uint64, known: np.ndarray | None, done: np.ndarray | None, longest: int) -> Iterator[tuple]:
-    """(length, codes, counts, phrases) of the phrases of a chunk that ``known`` allows and ``done`` does not."""
+def _read(chunk: bytes, salt: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a chunk: its text with single spaces, where each word starts and ends, its piece and its hash."""
     raw = np.frombuffer(chunk, np.uint8)
     gap = (raw == 32) | (raw == 10)
     after_gap = np.concatenate([[True], gap[:-1]])
-    starts = np.flatnonzero(~gap & after_gap)
-    if not len(starts):
-        return
-    piece = np.cumsum(raw == 10)[starts]
+    first = ~gap & after_gap
+    piece = np.cumsum(raw == 10, dtype=np.int32)[first]
     keep = ~(gap & after_gap)
-    starts = (np.cumsum(keep) - 1)[starts]
     plain = np.where(gap, np.uint8(32), raw)[keep]
-    ends = np.append(starts[1:], len(plain)) - 1
-    words = word_hashes(plain.tobytes(), (starts, ends))
-    codes = mix(words + salt)
-    for length in range(1, longest + 1):
+    starts = np.flatnonzero(first[keep])
+    ends = np.append(starts[1:], len(plain)) - 1 if len(starts) else starts
+    return plain, starts, ends, piece, word_hashes(plain.tobytes(), (starts, ends)) + salt
+
+
+def _by_length(piece: np.ndarray, words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every length the hash of the phrase at each word, and whether it lies in one piece."""
+    codes = mix(words)
+    for length in range(1, min(longest, len(words)) + 1):
         if length > 1:
-            n = len(words) - length + 1
-            if n < 1:
-                return
-            parts, codes = codes, mix(codes[:n] + words[length - 1 :], length)
-            here = piece[:n] == piece[length - 1 :]
-            if known is not None:
-                allowed = _has(known, parts)
-                here &= allowed[:-1] & allowed[1:]
-            if done is not None:
-                counted = _has(done, parts)
-                here &= ~(counted[:-1] & counted[1:])
-            at = np.flatnonzero(here)
-        elif done is None:
-            at = np.arange(len(words))
-        else:
-            continue
-        found, first, counts = np.unique(codes[at], return_index=True, return_counts=True)
-        low, sizes = starts[at[first]], ends[at[first] + length - 1] - starts[at[first]]
-        offsets = np.append(0, np.cumsum(sizes))
-        text = plain[np.repeat(low - offsets[:-1], sizes) + np.arange(offsets[-1])]
-        phrases = pa.StringArray.from_buffers(len(low), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text))
-        yield length, found, counts, phrases
-
-
-def _counted(docs: DataFrame, longest: int, known: np.ndarray | None = None, done: np.ndarray | None = None) -> DataFrame:
-    """Exact counts of the phrases of the documents that ``known`` allows and no pass with ``done`` has counted."""
-    shared = docs.sparkSession.sparkContext.broadcast((known, done))
-
-    def combine(held: list[pa.Table]) -> pa.Table:
-        table = pa.concat_tables(held).combine_chunks()
-        code = table.column("code").to_numpy()
-        order = np.argsort(code, kind="stable")
-        lead = np.flatnonzero(np.diff(code[order], prepend=~code[order[:1]]))
-        total = np.add.reduceat(table.column("count").to_numpy()[order], lead)
-        return table.take(pa.array(order[lead])).set_column(4, "count", pa.array(total))
+            codes = mix(codes[:-1] + words[length - 1 :], length)
+        yield length, codes, piece[: len(codes)] == piece[length - 1 :]
+
+
+def _chunks_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, tuple]]:
+    for batch in batches:
+        langs = batch.column(0)
+        for lang in langs.unique().to_pylist():
+            texts = [t.as_py().encode() for t in batch.column(1).filter(pc.equal(langs, lang))]
+            salt = word_hashes(b"_" + lang.encode("unicode_escape").replace(b" ", b"_"))[0]
+            for chunk in _chunks(texts):
+                yield lang, _read(chunk, salt)
+
+
+def _counted_codes(docs: DataFrame, longest: int, proposed: np.ndarray | None = None) -> DataFrame:
+    """(code, count): how often phrases occur, by hash; of longer ones only those whose two parts are proposed."""
+    shared = docs.sparkSession.sparkContext.broadcast(proposed)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        proposed = shared.value
+
+        def combined(held: list[np.ndarray]) -> pa.RecordBatch:
+            codes, counts = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "count"])
+
+        held, size = [], 0
+        for _, (_, _, _, piece, words) in _chunks_by_language(batches):
+            parts = None
+            for _, codes, inside in _by_length(piece, words, longest):
+                if proposed is not None:
+                    if parts is not None:
+                        inside = inside & parts[:-1] & parts[1:]
+                    parts = _has(proposed, codes)
+                held.append(codes[inside])
+                size += len(held[-1])
+            if size > _HELD:
+                yield combined(held)
+                held, size = [], 0
+        if size:
+            yield combined(held)
+
+    return docs.mapInArrow(run, "code long, count long").groupBy("code").agg(F.sum("count").alias("count"))
+
+
+def _counted_phrases(docs: DataFrame, longest: int, proposed: np.ndarray, frequent: np.ndarray) -> DataFrame:
+    """Exact counts of the frequent phrases, and of those that may be frequent but were never counted.
+
+    A longer phrase was counted if its two parts are proposed. If it was not, it may be frequent as long as its parts
+    may be. Length 0 counts the words of a language.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((proposed, frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, done = shared.value
-        held, rows = [], 0
-        for batch in batches:
-            langs = batch.column(0)
-            for lang in langs.unique().to_pylist():
-                texts = [t.as_py().encode() for t in batch.column(1).filter(pc.equal(langs, lang))]
-                salt = word_hashes(b"_" + lang.encode("unicode_escape").replace(b" ", b"_"))[0]
-                for chunk in _chunks(texts):
-                    for length, codes, counts, phrases in _count(chunk, salt, known, done, longest):
-                        n = len(codes)
-                        columns = [pa.array([lang] * n, pa.string()), pa.array(np.full(n, length, np.int32)), phrases]
-                        held.append(pa.table([*columns, pa.array(codes.view(np.int64)), pa.array(counts)], ["lang", "length", "phrase", "code", "count"]))
-                        rows += n
-                    if rows > _HELD:
-                        held = [combine(held)]
-                        rows = len(held[0])
-                        if rows > _HELD // 2:
-                            yield from held.pop().to_batches(max_chunksize=65536)
-                            rows = 0
-        if rows:
-            yield from combine(held).to_batches(max_chunksize=65536)
-
-    counts = docs.mapInArrow(run, _COUNTED)
-    return counts.groupBy("lang", "length", "phrase").agg(F.min("code").alias("code"), F.sum("count").alias("count"))
-
-
-def _bits(phrases: DataFrame, n_bits: int) -> np.ndarray:
-    """A table of that many bits (a power of two) with the bit of each phrase's code set."""
-    place = phrases.select(F.col("code").bitwiseAND(F.lit(n_bits - 1)).alias("place"))
+        proposed, frequent = shared.value
+        for lang, (plain, starts, ends, piece, words) in _chunks_by_language(batches):
+            lengths, texts, counts = [np.zeros(1, np.int32)], [pa.array([""])], [np.array([len(words)])]
+            parts = able = None
+            for length, codes, inside in _by_length(piece, words, longest):
+                here = inside & _has(frequent, codes)
+                if length > 1:
+                    counted = parts[:-1] & parts[1:]
+                    here = inside & able[:-1] & able[1:] & (here | ~counted)
+                parts, able = _has(proposed, codes), here
+                at = np.flatnonzero(here)
+                _, first, count = np.unique(codes[at], return_index=True, return_counts=True)
+                low, sizes = starts[at[first]], ends[at[first] + length - 1] - starts[at[first]]
+                offsets = np.append(0, np.cumsum(sizes))
+                text = plain[np.repeat(low - offsets[:-1], sizes) + np.arange(offsets[-1])]
+                texts.append(pa.StringArray.from_buffers(len(low), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text)))
+                lengths.append(np.full(len(low), length, np.int32))
+                counts.append(count)
+            columns = [pa.array(np.concatenate(lengths)), pa.concat_arrays(texts), pa.array(np.concatenate(counts))]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(columns[0]), pa.string()), *columns], ["lang", "length", "phrase", "count"])
+
+    counts = docs.mapInArrow(run, "lang string, length int, phrase string, count long")
+    return counts.groupBy("lang", "length", "phrase").agg(F.sum("count").alias("count"))
+
+
+def _bits(codes: DataFrame, n_bits: int) -> np.ndarray:
+    """A table of that many bits (a power of two) with the bit of each code set."""
+    place = codes.select(F.col("code").bitwiseAND(F.lit(n_bits - 1)).alias("place"))
     slots = place.groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
     table = slots.toArrow()
     bits = np.zeros(n_bits // 64, np.uint64)
@@ -149,29 +165,16 @@ def _bits(phrases: DataFrame, n_bits: int) -> np.ndarray:
 
 def frequent_phrases(
     docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, sample: float = SAMPLE, n_bits: int = FILTER_BITS
-) -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to ``longest`` words that occur ``min_count`` times in a language, and the words per language.
+) -> DataFrame:
+    """lang, length, phrase and count of all phrases of up to ``longest`` words that occur ``min_count`` times in a language.
 
-    The first table has lang, length, phrase and count, the second lang and n.
+    A row of length 0 per language counts all its words.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     least = max(2, int(min_count * sample * SAMPLE_MARGIN))
-    done, known = None, _bits(_counted(docs.sample(sample, seed=7), longest - 1).where(F.col("count") >= least), n_bits)
-    found = None
-    while True:
-        counts = _counted(docs, longest, known, done)
-        if found is None:
-            # Words are all counted in the first pass, the rare ones only for the total.
-            counts = stored(counts.where((F.col("length") == 1) | (F.col("count") >= min_count)), "phrase-counts")
-            totals = counts.where("length = 1").groupBy("lang").agg(F.sum("count").alias("n"))
-            new = found = counts.where(F.col("count") >= min_count)
-        else:
-            new = stored(counts.where(F.col("count") >= min_count), "phrase-counts")
-            found = found.unionByName(new)
-        frequent = _bits(new.where(F.col("length") < longest), n_bits)
-        if not (frequent & ~known).any():
-            return found.drop("code"), totals
-        known, done = known | frequent, known
+    proposed = _bits(_counted_codes(docs.sample(sample, seed=7), longest - 1).where(F.col("count") >= least), n_bits)
+    frequent = _bits(_counted_codes(docs, longest, proposed).where(F.col("count") >= min_count), n_bits)
+    return _counted_phrases(docs, longest, proposed, frequent).where((F.col("count") >= min_count) | (F.col("length") == 0))
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, cover: int = COVER, top: int = TOP, **mining: float) -> DataFrame:
@@ -183,8 +186,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, cover: int = COVER
     phrase inside a longer one with ``100 * count(longer) >= cover * a`` is left out. Repeated rows count each time; a
     table without frequent phrases gives no rows.
     """
-    frequent, totals = frequent_phrases(docs, min_count, **mining)
-    frequent = stored(frequent, "frequent-phrases")
+    frequent = stored(frequent_phrases(docs, min_count, **mining), "frequent-phrases")
+    totals = frequent.where("length = 0").select("lang", F.col("count").alias("n"))
     long = frequent.where("length > 1").withColumn("words", F.split("phrase", " "))
 
     part = lambda start, size: F.array_join(F.slice("words", start, size), " ")
