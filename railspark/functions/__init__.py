@@ -4,6 +4,7 @@ from railspark.functions.labels import (
     file_name,
     landing_folder,
     run_file_day,
+    signed_minutes,
     stop_id,
     train_key,
     train_label,
@@ -47,6 +48,7 @@ __all__ = [
     "pct",
     "punctuality_measures",
     "run_file_day",
+    "signed_minutes",
     "stop_id",
     "strict_day",
     "tenths",

@@ -43,3 +43,8 @@ def stop_id(key: Column, station: Column, stop_type: Column) -> Column:
 def train_label(train_type: Column, number: Column) -> Column:
     """Display label: the train type ('' when NULL) then the number, e.g. IC29."""
     return F.concat(F.coalesce(train_type, F.lit("")), number.cast("string"))
+
+
+def signed_minutes(delay: Column) -> Column:
+    """A delay as text with its sign: ``+4 min``, ``0 min``, ``-2 min``."""
+    return F.concat(F.when(delay > 0, "+").otherwise(""), delay.cast("string"), F.lit(" min"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
-from railspark.operators import causes, distribution, forecast, live, model, network, punctuality, quality, reports, routes, stops
-from railspark.plans import versions, warehouse
+from railspark.operators import causes, distribution, forecast, live, model, network, official, punctuality
+from railspark.operators import quality, reports, routes, stops, typical, weather
+from railspark.plans import store, versions, warehouse
 from railspark.streaming import disruptions as stream_board
 from railspark.streaming import gold as stream_gold
 from railspark.streaming import ingest as stream_ingest
@@ -180,6 +181,27 @@ def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.station_hourly_profile(fact(spark, data_dir))
 
 
+def station_typical_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual scheduled and actual time of each train's call, per station and weekday."""
+    return typical.station_typical_times(fact(spark, data_dir, carry={"trainNumber": "train_number"}))
+
+
+def weather_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals on time with and without frost, snow and rain, per station."""
+    return weather.weather_punctuality(
+        fact(spark, data_dir),
+        station_coords(spark, data_dir),
+        tables.weather_stations(spark, data_dir),
+        tables.weather_observations(spark, data_dir),
+    )
+
+
+def official_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly punctuality beside the published figures."""
+    attributed = fact(spark, data_dir, carry={"trainCategory": "train_category"})
+    return official.official_comparison(attributed, tables.official_figures(spark, data_dir))
+
+
 def station_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold station table with first and last measured day."""
     f = fact(spark, data_dir)
@@ -388,6 +410,11 @@ def filter_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.filter_live(live_trains(spark, data_dir))
 
 
+def find_live_train(spark: SparkSession, data_dir: str, label: str | None = None) -> DataFrame:
+    """A live train by its label (default: every train), moving or not, with the stops of its run."""
+    return routes.find_live_train(live_trains(spark, data_dir), route_stops(spark, data_dir), label)
+
+
 def orphan_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions without a run on their Helsinki day."""
     ensure_utc(spark)
@@ -453,6 +480,11 @@ def delay_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.delay_buildup(current(spark, data_dir))
 
 
+def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where along each route runs become late and where their delay peaks."""
+    return routes.route_delay_profile(current(spark, data_dir))
+
+
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected pieces of the network seen in routes."""
     return network.network_components(current(spark, data_dir))
@@ -589,14 +621,13 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.publish_gold(wh)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
-    """The whole batch from landed tables to checked gold; the check report."""
-    wh = _warehouse(spark, "warehouse")
-    if only not in (None, "bronze"):
-        warehouse.build_warehouse(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir), fail=False)
-    return warehouse.build_warehouse(
-        wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir), only=only
-    )
+def build_warehouse(spark: SparkSession, data_dir: str, only: str | None = None, location: str | None = None) -> DataFrame:
+    """The whole batch from landed tables to checked gold; the check report.
+
+    ``only`` rebuilds one layer of the warehouse that this session has built at ``location``.
+    """
+    wh = warehouse.Warehouse(ensure_utc(spark), location) if location else _warehouse(spark, "warehouse")
+    return warehouse.build_warehouse(wh, tables.train_runs(spark, data_dir), tables.stations(spark, data_dir), only=only)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,7 +648,31 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     except quality.QualityCheckFailed as err:
         # The layers that could not be rebuilt are counted as they stand (or NULL).
         warehouse.log.warning("warehouse build stopped: %s", err)
-    return warehouse.layer_counts(spark, tables.landed_files(spark, data_dir))
+    return warehouse.layer_counts(wh, tables.landed_files(spark, data_dir))
+
+
+def update_warehouse_days(spark: SparkSession, data_dir: str, since: dt.datetime = dt.datetime(2024, 3, 15)) -> DataFrame:
+    """Store a warehouse of the files landed by ``since``, then take in the later ones; one row per service day."""
+    runs, stations = tables.train_runs(spark, data_dir), tables.stations(spark, data_dir)
+    wh = store.Store(spark, new_output_dir(spark, "store"))
+    wh.update(runs, stations, as_of=since)
+    return store.day_summary(*wh.update(runs, stations))
+
+
+def warehouse_versions(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: tuple[dt.datetime, ...] = (dt.datetime(2024, 3, 15), dt.datetime(2024, 3, 25), dt.datetime(2024, 4, 1)),
+    keep: int = 2,
+) -> DataFrame:
+    """Publish one warehouse version per cutoff, keep the newest, and count their tables as a new session reads them."""
+    runs, stations = tables.train_runs(spark, data_dir), tables.stations(spark, data_dir)
+    wh = store.Store(spark, new_output_dir(spark, "store"))
+    for cutoff in cutoffs:
+        wh.update(runs, stations, as_of=cutoff)
+    wh.keep_newest(keep)
+    counts = store.version_counts(store.Store(spark.newSession(), wh.root))
+    return spark.createDataFrame(counts.collect(), counts.schema)
 
 
 def write_staging(spark: SparkSession, data_dir: str) -> DataFrame:

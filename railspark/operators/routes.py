@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.functions import count_where, is_observed, iso_instant, local_hhmm, train_label
+from railspark.functions import count_where, is_observed, iso_instant, local_day, local_hhmm, signed_minutes, train_label
 from railspark.operators.live import HHMM_SQL, ISO_TS_SQL, OBSERVED_SQL, CURRENT_RUNS_NESTED_SQL, display_names
 from railspark.operators.reports import STATION_NAMES_SQL
 from railspark.plans.sizing import lookup
@@ -119,6 +119,52 @@ def route_stops(current: DataFrame, coords: DataFrame, names: DataFrame, train_t
     )
 
 
+def find_live_train(live: DataFrame, route: DataFrame, label: str | None = None) -> DataFrame:
+    """Live positions of the train with a label (default: all trains), each with the stops of that day's run.
+
+    ``stops`` lists station name and time text in route order: the actual time with the signed delay, or the scheduled
+    time of a stop not reached yet. It is empty for a train without located stops that day.
+    """
+    if label is not None:
+        live = live.where(F.col("label") == F.lit(label))
+    past = F.concat("actual", F.lit(" ("), signed_minutes(F.col("diff")), F.lit(")"))
+    text = F.when(F.col("is_past"), past).otherwise(F.coalesce("scheduled", F.lit("")))
+    runs = route.groupBy(F.col("trainNumber").alias("_number"), F.to_date("departureDate").alias("_day")).agg(
+        F.array_sort(F.collect_list(F.struct("seq", "station_name", text.alias("time_text")))).alias("_stops")
+    )
+    same_run = (F.col("trainNumber") == F.col("_number")) & (local_day(F.col("snapshot_time")) == F.col("_day"))
+    stops = F.transform(F.coalesce("_stops", F.array()), lambda s: F.struct(s["station_name"].alias("station_name"), s["time_text"].alias("time_text")))
+    return live.join(runs, same_run, "left").select(*live.columns, stops.alias("stops"))
+
+
+def route_delay_profile(current: DataFrame, threshold: int = 3) -> DataFrame:
+    """Per route and station: delays there, and how many runs became late or had their peak there.
+
+    A run becomes late at its first measured stop over ``threshold`` minutes and peaks at the first stop with its
+    largest delay, if that is over the threshold. Both are found inside the run's own array of stops.
+    """
+    rows = F.col("timeTableRows")
+    placed = F.transform(rows, lambda s, i: F.struct(i.alias("seq"), s["stationShortCode"].alias("code"), s["differenceInMinutes"].alias("delay"), is_observed(s["actualTime"]).alias("seen")))
+    measured = F.filter(placed, lambda s: s["seen"] & s["code"].isNotNull() & s["delay"].isNotNull())
+    late = F.filter("calls", lambda s: s["delay"] > threshold)
+    peak = F.array_max(F.transform(late, lambda s: F.struct(s["delay"].alias("delay"), (-s["seq"]).alias("back"))))
+    runs = current.select(
+        F.col("trainType").alias("train_type"),
+        F.coalesce(F.get(rows, 0)["stationShortCode"], F.lit("")).alias("origin"),
+        F.coalesce(F.try_element_at(rows, F.lit(-1))["stationShortCode"], F.lit("")).alias("destination"),
+        measured.alias("calls"),
+    )
+    runs = runs.select("*", F.get(late, 0)["seq"].alias("late_at"), (-peak["back"]).alias("peak_at"), F.col("calls.code").alias("codes"))
+    stops = runs.select("*", F.posexplode("calls").alias("nth", "call")).withColumn("again", F.array_position("codes", F.col("call.code")) <= F.col("nth"))
+    return stops.groupBy("train_type", "origin", "destination", F.col("call.code").alias("station_code")).agg(
+        F.min("call.seq").alias("first_seq"),
+        count_where(~F.col("again")).alias("runs"),
+        F.median("call.delay").cast("double").alias("median_delay"),
+        count_where(F.col("call.seq") == F.col("late_at")).alias("became_late"),
+        count_where(F.col("call.seq") == F.col("peak_at")).alias("peaked"),
+    )
+
+
 def delay_band(route: DataFrame) -> DataFrame:
     """Route stops per day and delay band."""
     return route.groupBy("departureDate", "band").agg(F.count(F.lit(1)).alias("stops"))

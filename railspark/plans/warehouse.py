@@ -11,6 +11,7 @@ the session.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -83,6 +84,16 @@ class Warehouse:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(f"{layer}.{table}")
 
+    def holds(self, name: str) -> bool:
+        """Whether ``layer.table`` is stored and belongs to this warehouse rather than another one of the session."""
+        if not _exists(self.spark, name):
+            return False
+        if _is_view(self.spark, name):
+            return self.holds(f"raw.{name.partition('.')[2]}")
+        found = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        plain = lambda path: re.sub("^file:/*", "/", path)
+        return found is not None and plain(found["data_type"]).startswith(plain(self.root) + "/")
+
     def write(self, df: DataFrame, layer: str, table: str) -> str:
         path = self.version_path(layer, table)
         df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
@@ -168,18 +179,18 @@ def publish_gold(wh: Warehouse, min_stops: int = punctuality.DEFAULT_MIN_STOPS)
     return _counts(wh.spark, [(t, wh.table("gold", t)) for t in gold])
 
 
-def stored_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    names = [t for t, _ in quality.TABLE_KEYS]
-    return {n: spark.table(n) for n in names}
+def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The tables with declared checks that this warehouse holds."""
+    return {name: wh.spark.table(name) for name, _ in quality.TABLE_KEYS if wh.holds(name)}
 
 
 def run_checks(wh: Warehouse, fail: bool = True) -> DataFrame:
-    """The 27 declared checks on the stored tables, stored and returned.
+    """The declared checks of the tables that are stored, 27 on a whole warehouse; stored and returned.
 
     The report is written first, so it can be inspected when the job then
     fails on a check.
     """
-    report = quality.quality_report(stored_tables(wh.spark))
+    report = quality.quality_report(stored_tables(wh))
     path = wh.version_path("checks", "quality_report")
     report.coalesce(1).write.mode("errorifexists").parquet(path)
     stored = wh.spark.read.schema(REPORT).parquet(path)
@@ -218,9 +229,8 @@ def build_warehouse(
     """Run the whole batch, or one layer from the stored layer before it.
 
     Order: stations and runs to bronze, raw star schema, silver, gold, then
-    the 27 checks; any failure stops the job.  Returns the check report of
-    the tables just built (empty when only bronze was rebuilt and no later
-    layer exists yet).
+    the checks; any failure stops the job.  Returns the check report of the
+    tables that the warehouse then holds (empty when it has only bronze).
     """
     if only is not None and only not in LAYERS:
         raise ValueError(f"only must be one of {LAYERS}")
@@ -233,16 +243,17 @@ def build_warehouse(
         publish_silver(wh)
     if "gold" in steps:
         publish_gold(wh)
-    if all(_exists(wh.spark, n) for n, _ in quality.TABLE_KEYS):
+    if stored_tables(wh):
         return run_checks(wh, fail=fail)
     return wh.spark.createDataFrame([], REPORT)
 
 
-def layer_counts(spark: SparkSession, listing: DataFrame) -> DataFrame:
+def layer_counts(wh: Warehouse, listing: DataFrame) -> DataFrame:
     """Rows per warehouse layer plus the number of landed run files.
 
-    A table that is missing or cannot be read counts as NULL, not an error.
+    A table that this warehouse lacks, or that cannot be read, counts as NULL, not an error.
     """
+    spark = wh.spark
     rows = [("staging_files", landing.run_files(listing).count())]
     for name in (
         "raw.fact_train_stops",
@@ -252,7 +263,7 @@ def layer_counts(spark: SparkSession, listing: DataFrame) -> DataFrame:
         "gold.gold_daily_punctuality",
     ):
         try:
-            rows.append((name, spark.table(name).count()))
+            rows.append((name, spark.table(name).count() if wh.holds(name) else None))
         except Exception as err:  # a missing or unreadable table is reported as NULL
             log.info("layer %s unreadable: %s", name, err)
             rows.append((name, None))

@@ -144,6 +144,30 @@ LANDED_FILE = _struct(
     ("size_bytes", LongType()),
 )
 
+WEATHER_STATION = _struct(
+    ("weatherStationId", LongType()),
+    ("weatherStationName", StringType()),
+    ("latitude", DoubleType()),
+    ("longitude", DoubleType()),
+)
+
+WEATHER_OBSERVATION = _struct(
+    ("weatherStationId", LongType()),
+    ("observedAt", TimestampType()),
+    ("temperature", DoubleType()),
+    ("precipitation", DoubleType()),
+    ("snowDepth", IntegerType()),
+)
+
+OFFICIAL_FIGURE = _struct(
+    ("figureId", LongType()),
+    ("month", StringType()),
+    ("trainCategory", StringType()),
+    ("thresholdMinutes", IntegerType()),
+    ("punctualityPct", DoubleType()),
+    ("publishedAt", TimestampType()),
+)
+
 # Declared types of the raw star schema.
 DIM_STATIONS = _struct(
     ("station_code", StringType()),

@@ -15,6 +15,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "cause_categories": schemas.CAUSE_CATEGORY,
     "cause_details": schemas.CAUSE_DETAIL,
     "landed_files": schemas.LANDED_FILE,
+    "weather_stations": schemas.WEATHER_STATION,
+    "weather_observations": schemas.WEATHER_OBSERVATION,
+    "official_figures": schemas.OFFICIAL_FIGURE,
 }
 
 
@@ -60,3 +63,15 @@ def cause_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_files")
+
+
+def weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "weather_stations")
+
+
+def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "weather_observations")
+
+
+def official_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "official_figures")

@@ -4,7 +4,7 @@ import pytest
 
 from railspark import jobs
 from railspark.operators import causes, distribution, live, model, network, punctuality, quality, reports, routes, stops
-from railspark.plans import versions, warehouse
+from railspark.plans import store, versions, warehouse
 from railspark.sources import bronze, landing, staging
 
 from conftest import data_dir
@@ -91,6 +91,7 @@ STORED = {
     "rerun_bronze_day": bronze.RERUN_BRONZE_DAY_SQL,
     "ingest_stations": bronze.INGEST_STATIONS_SQL,
     "write_staging": staging.WRITE_STAGING_SQL,
+    "update_warehouse_days": store.UPDATE_WAREHOUSE_DAYS_SQL,
     "merge_run_versions": versions.MERGE_RUN_VERSIONS_SQL,
     "refresh_raw_warehouse": warehouse.REFRESH_RAW_WAREHOUSE_SQL,
     "publish_silver": warehouse.PUBLISH_SILVER_SQL,

@@ -117,13 +117,18 @@ def test_refresh_raw_keeps_old_tables_on_key_failure(spark, out_dir):
     assert spark.table("raw.dim_trains").count() == 1
 
 
-def test_build_warehouse_checks_pass_and_layers_rebuild(spark):
-    report = jobs.build_warehouse(spark, data_dir("sf0.001")).collect()
+def test_build_warehouse_checks_pass_and_layers_rebuild(spark, out_dir):
+    report = jobs.build_warehouse(spark, data_dir("sf0.001"), location=out_dir).collect()
     assert len(report) == 27 and all(r.failures == 0 for r in report)
+    only_gold = jobs.build_warehouse(spark, data_dir("sf0.001"), only="gold", location=out_dir).collect()
+    assert len(only_gold) == 27
+    # Another warehouse of the session neither checks nor counts these tables.
+    assert jobs.build_warehouse(spark, data_dir("sf0.001"), only="bronze").collect() == []
+    other = warehouse.Warehouse(spark, f"{out_dir}-other")
+    counts = {r.layer_name: r.row_count for r in warehouse.layer_counts(other, tables.landed_files(spark, data_dir("sf0.001"))).collect()}
+    assert counts.pop("staging_files") > 0 and set(counts.values()) == {None}
     counts = {r.layer_name: r.row_count for r in jobs.layer_counts(spark, data_dir("sf0.001")).collect()}
     assert counts["silver.fact_train_stops"] == counts["raw.fact_train_stops"] > 0
-    only_gold = jobs.build_warehouse(spark, data_dir("sf0.001"), only="gold").collect()
-    assert len(only_gold) == 27
 
 
 def test_landed_json_arrays_read_with_fixed_schema(spark, out_dir):
