@@ -22,6 +22,7 @@ from railspark.streaming import disruptions as stream_board
 from railspark.streaming import gold as stream_gold
 from railspark.streaming import ingest as stream_ingest
 from railspark.streaming import live as stream_live
+from railspark.streaming import positions as stream_positions
 from railspark.streaming.sources import table_stream
 from railspark.session import ensure_utc, new_output_dir
 from railspark.sources import bronze as bronze_io
@@ -737,6 +738,16 @@ def stream_live_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_train_positions(spark: SparkSession, data_dir: str, silence: dt.timedelta = stream_positions.SILENCE) -> DataFrame:
+    """Live table of each train's latest position, from single updates; trains silent for too long are gone."""
+    ensure_utc(spark)
+    out = new_output_dir(spark, "stream-positions")
+    summary = live.run_summary(current(spark, data_dir))
+    return stream_positions.stream_train_positions(
+        table_stream(spark, data_dir, "train_positions"), summary, station_names(spark, data_dir), out, f"{out}/_checkpoint", silence
+    )
+
+
 def stream_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disruption board and status of the newest service day."""
     ensure_utc(spark)
