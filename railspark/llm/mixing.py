@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.llm.text import n_words
+from railspark.llm.text import n_words, stored
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -62,7 +62,11 @@ def mix(
     the last in order. After the whole repetitions a source's documents are taken once more in a seeded order
     until its target is reached; of the last one only the words that are still missing are taken. The order
     follows from doc_id and seed alone, so reruns agree; rows with the same id and size are interchangeable.
+    Columns of ``docs`` that have the name of a result column are replaced.
+
+    Only the slice of a source in which its target is reached is put in order; all others are taken alike.
     """
+    docs = docs.drop("size", "source_size", "target", "taken", "source_key")
     key = F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1"))
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
     sized = docs.withColumns({"size": n_words(F.col("text")), "source_key": key, "_order": order}).withColumn(
@@ -73,22 +77,21 @@ def mix(
     goal = F.round("target").cast("long")
     whole = F.coalesce(F.floor(goal / F.col("source_size")), F.lit(0)).cast("long")
     earlier = Window.partitionBy("source_key").orderBy("_slice").rowsBetween(*_ROWS_BEFORE)
-    plan = slices.join(targets, "source_key").select(
-        "source_key",
-        "_slice",
-        "source_size",
-        "target",
-        whole.alias("_whole"),
-        (goal - whole * F.col("source_size") - F.coalesce(F.sum("slice_size").over(earlier), F.lit(0))).alias("_left"),
-    )
-    within = Window.partitionBy("source_key", "_slice").orderBy("_order", "doc_id", "size").rowsBetween(*_ROWS_BEFORE)
-    left = F.col("_left") - F.coalesce(F.sum("size").over(within), F.lit(0))
-    taken = F.col("_whole") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left))
-    return (
-        sized.join(plan, ["source_key", "_slice"])
-        .withColumn("taken", taken.cast("long"))
-        .drop("source_key", "_slice", "_order", "_whole", "_left")
+    left = goal - whole * F.col("source_size") - F.coalesce(F.sum("slice_size").over(earlier), F.lit(0))
+    reached = slices.join(targets, "source_key").select(
+        "source_key", "source_size", "target", whole.alias("_whole"), F.when(left > 0, F.struct("_slice", left.alias("left"))).alias("_last")
     )
+    # One row per source: the last slice that the mix takes from once more, and how many words of it.
+    plan = reached.groupBy("source_key", "source_size", "target", "_whole").agg(F.max("_last").alias("_last"))
+    rows = sized.join(stored(plan, "mixing-plan"), "source_key")
+    in_order = F.coalesce(F.col("_slice") == F.col("_last._slice"), F.lit(False))
+    alike = F.when(F.col("_slice") < F.col("_last._slice"), F.col("size")).otherwise(0)
+    within = Window.partitionBy("source_key").orderBy("_order", "doc_id", "size").rowsBetween(*_ROWS_BEFORE)
+    still = F.col("_last.left") - F.coalesce(F.sum("size").over(within), F.lit(0))
+    more = F.greatest(F.lit(0), F.least(F.col("size"), still))
+    parts = [rows.where(~in_order).withColumn("_more", alike), rows.where(in_order).withColumn("_more", more)]
+    taken = (F.col("_whole") * F.col("size") + F.col("_more")).cast("long")
+    return parts[0].unionByName(parts[1]).withColumn("taken", taken).drop("source_key", "_slice", "_order", "_whole", "_last", "_more")
 
 
 def _first_words(text: Column, count: Column) -> Column:
