@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.text import SPACES, stored
+from railspark.llm.text import SPACES, stored, without_ids
 
 PREFIX_CHARS = 64
 
@@ -70,8 +70,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, in the columns of ``docs``; one with a NULL id always does."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, exact_duplicates(docs).where("not kept"))
 
 
 EXACT_DUPLICATES_SQL = r"""

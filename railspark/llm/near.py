@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from railspark.llm.components import components
 from railspark.llm.hashing import mix, runs_of, word_hashes
-from railspark.llm.text import stored
+from railspark.llm.text import split_by_id, stored, without_ids
 
 # 32 bands of 6 bins miss a pair of similarity 0.85 once in 3 million times, one of 0.8 once in 16,000.
 BANDS = 32
@@ -135,7 +135,8 @@ def _verified_links(docs: DataFrame, families: DataFrame, words: int, percent: i
         joined = first != np.arange(len(ids))
         return pa.table({"a": ids[joined], "b": ids[first[joined]]})
 
-    sets = placed.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "component", "n_blocks", "own", "text")
+    members, _ = split_by_id(docs.select("doc_id", "text"), placed)
+    sets = placed.join(members, "doc_id").select("doc_id", "component", "n_blocks", "own", "text")
     sets = sets.mapInArrow(to_sets, "doc_id long, component long, n_blocks int, own int, items binary")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     pairs = sets.withColumn("other", other).select(
@@ -170,5 +171,4 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
 def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
     """The documents that stay, in the columns of ``docs``; one with a NULL id always does."""
-    dropped = near_duplicates(docs, words, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, near_duplicates(docs, words, percent).where("not kept"))

@@ -14,6 +14,8 @@ from railspark.session import new_output_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+# Bits that stand for a set of ids, a power of two: at most 8 MB, however many ids there are.
+ID_BITS = 1 << 26
 
 
 def words(text: Column) -> Column:
@@ -40,3 +42,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_output_dir(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def split_by_id(docs: DataFrame, ids: DataFrame, id_bits: int = ID_BITS) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be among ``ids`` (a table with doc_id), and those that surely are not.
+
+    The ids set bits in a table of fixed size, which is broadcast whatever the number of ids. Only the first part
+    needs a join to tell it apart exactly, so the texts of all other documents are never shuffled.
+    """
+    place = F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND(F.lit(id_bits - 1))
+    bit = "shiftleft(1L, cast(_place & 63 as int))"
+    marks = ids.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("_slot")).agg(F.expr(f"bit_or({bit})").alias("_bits"))
+    marks = stored(marks, "id-bits")
+    rows = docs.select(F.struct("*").alias("_row"), place.alias("_place")).withColumn("_slot", F.shiftright("_place", 6))
+    marked = rows.join(F.broadcast(marks), "_slot", "left").withColumn("_marked", F.expr(f"coalesce(_bits & {bit}, 0L) <> 0"))
+    return marked.where("_marked").select("_row.*"), marked.where("not _marked").select("_row.*")
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not among ``dropped`` (a table with doc_id); one with a NULL id stays."""
+    dropped = stored(dropped.select("doc_id"), "dropped-ids")
+    doubtful, others = split_by_id(docs, dropped)
+    return others.unionByName(doubtful.join(dropped, "doc_id", "left_anti").select(*docs.columns))

@@ -207,8 +207,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def fit_labels(docs: DataFrame, labels: DataFrame) -> Dictionaries:
     """Learn from the documents that ``labels`` (doc_id, toxic) marks, but never from rows that are held out."""
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    known = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS) for kind in (0, 1)]
+    # At most twice SAMPLE_TEXTS rows of two numbers, so the texts stay where they are.
+    return fit(docs.select("doc_id", "text").join(F.broadcast(known[0].unionByName(known[1])), "doc_id"))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_SCORE) -> DataFrame:

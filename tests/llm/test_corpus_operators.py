@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from railspark.llm import byte_index, chat, exact, ledger, lines, mixing, near, packing, repeats, toxicity, word_trees
+from railspark.llm import byte_index, chat, exact, ledger, lines, mixing, near, packing, repeats, text, toxicity, word_trees
 
 DOCS = "doc_id long, text string, source string, size string, kept string"
 
@@ -318,3 +318,22 @@ def test_empty_tables_without_labels(spark, empty, docs):
     assert toxicity.without_toxic(empty, labels).count() == 0
     assert toxicity.without_toxic(docs, labels).count() == docs.count()
     assert packing.pack(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_mixing_replaces_columns_with_its_own_names(docs):
+    """A table that was mixed before can be mixed again."""
+    mixed = mixing.mix(docs)
+    again = mixing.mix(mixed)
+    assert sorted(again.columns) == sorted(mixed.columns)
+    assert by_id(again, "size", "source_size", "target", "taken") == by_id(mixed, "size", "source_size", "target", "taken")
+
+
+@pytest.mark.parametrize("id_bits", [64, 1 << 20])
+def test_ids_split_off_without_losing_any(spark, docs, id_bits):
+    ids = spark.createDataFrame([(i,) for i in (1, 5, 7, 7, 999, None)], "doc_id long")
+    inside, outside = text.split_by_id(docs.unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))), ids, id_bits)
+    assert {1, 5, 7} <= {r["doc_id"] for r in inside.collect()}
+    assert inside.count() + outside.count() == docs.count() + 1
+    left = text.without_ids(docs, ids)
+    assert left.columns == docs.columns
+    assert sorted(r["doc_id"] for r in left.collect()) == sorted(r["doc_id"] for r in docs.collect() if r["doc_id"] not in (1, 5, 7))
