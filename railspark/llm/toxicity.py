@@ -1,18 +1,20 @@
-"""Toxicity by compression distance: what a dictionary trained on toxic text makes shorter.
+"""Toxicity by compression distance: which of two dictionaries makes the words of a text shorter.
 
-Two zstandard dictionaries are trained, one on ordinary text and one that knows toxic text as well. Every word of
-a text is a window that is compressed with both. Where the toxic dictionary saves bytes, the word resembles
-wording that only toxic texts use, inflected forms included. Thresholds on the savings give a few counts per text,
-and a logistic curve fitted to labelled texts turns them into a score.
+Two zstandard dictionaries are trained apart: one on the ordinary texts, one on what toxic texts say that ordinary
+ones hardly do. Every word of a text is a window that is compressed with both. Words are coded so that only equal
+beginnings match, inflected forms included; the fewer bytes a word takes with the toxic dictionary, the more of it
+is toxic wording. A few counts of these savings per text give the score, by a logistic curve fitted to texts that
+the dictionaries had not seen.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -21,78 +23,143 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled texts that are used at most, of each kind, and characters of each.
+# Labelled texts that are used at most, of each kind.
 SAMPLE_TEXTS = 4000
-SAMPLE_CHARS = 20_000
-ORDINARY_BYTES = 65_536
-TOXIC_BYTES = 1024
-CACHED_WORDS = 2_000_000
+DICTIONARY_BYTES = 65_536
+CACHED_WORDS = 300_000
+CACHED_CODES = 150_000
 TOXIC_SCORE = 0.7
-
-_STRIP = b".,;:!?\"'()"
+# A beginning is toxic wording when it is so many times as frequent in toxic texts.
+TIMES_AS_FREQUENT = 12
+# Saved bytes from which a window counts: one letter and a half.
+LEAST_SAVED = 6
+FOLDS = 3
+
+_STRIP = ".,;:!?\"'()"
+_BYTES = [bytes((i,)) for i in range(256)]
 _SHORTEST = 4
+# Text without spaces is cut into windows of so many letters.
+_LONGEST = 32
 # Both dictionaries end in these bytes and every window too: zstandard looks for no matches in the last few bytes.
 _TAIL = bytes(range(33, 65))
 
+_ORDINARY_CURVE = (-5.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+
+
+def _windows(text: str) -> list[str]:
+    """The words in lower case, without punctuation around them, each with the space that ends it."""
+    words = [f"{w} " for raw in text.lower().split() if (w := raw.strip(_STRIP))]
+    if len(max(words, key=len, default="")) <= _LONGEST:
+        return words
+    return [w[at : at + _LONGEST] for w in words for at in range(0, len(w), _LONGEST)]
+
+
+@lru_cache(maxsize=CACHED_CODES)
+def _coded(window: str) -> bytes:
+    """Four bytes for every byte of a word, which depend on all before it: only equal beginnings have equal codes."""
+    code, codes = 0, array("I")
+    for byte in window.encode():
+        code = zlib.crc32(_BYTES[byte], code)
+        codes.append(code)
+    return codes.tobytes()
 
-def _windows(text: str) -> list[bytes]:
-    return [w.strip(_STRIP) for w in text.lower().encode().split()]
 
+def _beginnings(window: str) -> list[str]:
+    """The beginnings of a word from four letters on; a shorter word counts as a whole."""
+    return [window[:n] for n in range(min(_SHORTEST, len(window)), len(window) + 1)]
 
-def _beginnings(texts: list[str]) -> Counter:
-    """In how many texts each word beginning of at least four letters occurs."""
-    found: Counter = Counter()
-    for text in texts:
-        words = {w.decode() for w in _windows(text)}
-        found.update({w[:n] for w in words for n in range(_SHORTEST, len(w) + 1)})
-    return found
 
+class _Wording:
+    """How often the beginnings of words occur in some texts, and in how many of the texts; all, or those asked for."""
 
-def _without_copies(texts: list[str]) -> list[str]:
-    """Leaves out texts that share most of six minimal word hashes with earlier ones, so that no text counts often."""
-    seen: list[set[int]] = [set() for _ in range(6)]
+    def __init__(self, texts: list[Counter], asked: set[str] | None = None) -> None:
+        self.texts, self.uses, self.n_texts, self.n_uses = Counter(), Counter(), len(texts), 0
+        counted: dict[str, list[str]] = {}
+        for text in texts:
+            own: Counter = Counter()
+            for window, n in text.items():
+                if window not in counted:
+                    counted[window] = [b for b in _beginnings(window) if asked is None or b in asked]
+                for beginning in counted[window]:
+                    own[beginning] += n
+            self.texts.update(own.keys())
+            self.uses.update(own)
+            self.n_uses += text.total()
+
+    def frequency(self, beginning: str) -> float:
+        return (self.uses[beginning] + 0.5) / (self.n_uses + 1)
+
+    def spread(self, beginning: str) -> float:
+        return (self.texts[beginning] + 0.5) / (self.n_texts + 1)
+
+
+def _without_copies(texts: list[Counter]) -> list[Counter]:
+    """Leaves out texts that share half of six minimal word hashes with one earlier text, so that no text counts often."""
+    holders: dict[tuple[int, int], list[int]] = {}
     kept = []
-    for text in texts:
-        words = {w for w in _windows(text) if len(w) > 5} or {text.encode()}
-        least = [min(zlib.crc32(w, salt * 7919) for w in words) for salt in range(6)]
-        if sum(x in s for x, s in zip(least, seen, strict=True)) < 3:
+    for nth, text in enumerate(texts):
+        words = {w.encode() for w in text if len(w) > 6} or {" ".join(text).encode()}
+        least = [(salt, min(zlib.crc32(w, salt * 7919) for w in words)) for salt in range(6)]
+        alike = Counter(other for x in least for other in holders.get(x, ()))
+        if max(alike.values(), default=0) < 3:
             kept.append(text)
-        for x, s in zip(least, seen, strict=True):
-            s.add(x)
+        for x in least:
+            holders.setdefault(x, []).append(nth)
     return kept
 
 
-def _stems(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> list[str]:
-    """The shortest word beginnings that are at least twelve times as common in toxic texts."""
-    often = max(4, n_toxic // 100)
+def _stems(toxic_texts: list[Counter], ordinary_texts: list[Counter]) -> set[str]:
+    """The shortest beginnings that mark toxic wording: far more frequent there, and not in a few texts alone."""
+    toxic = _Wording(toxic_texts)
+    often = max(4, toxic.n_texts // 100)
+    candidates = {stem for stem, n in toxic.texts.items() if n >= often}
+    ordinary = _Wording(ordinary_texts, candidates)
 
     def marks(stem: str) -> bool:
-        return toxic[stem] >= often and (toxic[stem] + 0.5) / (n_toxic + 1) > 12 * (ordinary[stem] + 0.5) / (n_ordinary + 1)
+        return (
+            toxic.frequency(stem) > TIMES_AS_FREQUENT * ordinary.frequency(stem)
+            and toxic.spread(stem) > 3 * ordinary.spread(stem)
+        )
 
-    marked = {stem for stem in toxic if marks(stem)}
+    marked = set(filter(marks, candidates))
     longer: dict[str, int] = {}
     for stem in marked:
-        longer[stem[:-1]] = max(longer.get(stem[:-1], 0), toxic[stem])
-    whole = {stem for stem in marked if longer.get(stem, 0) < 0.6 * toxic[stem]}
-    return sorted(s for s in whole if not any(s[:n] in whole for n in range(_SHORTEST, len(s))))
+        longer[stem[:-1]] = max(longer.get(stem[:-1], 0), toxic.texts[stem])
+    whole = {stem for stem in marked if longer.get(stem, 0) < 0.6 * toxic.texts[stem]}
+    return {stem for stem in whole if whole.isdisjoint(_beginnings(stem)[:-1])}
 
 
-def _train(size: int, samples: list[bytes]) -> bytes:
+def _train(samples: list[bytes]) -> bytes:
     """Content of a trained dictionary; of few samples, which can't be trained on, the samples themselves."""
     try:
-        trained = zstandard.train_dictionary(size, samples, k=32, d=6).as_bytes()
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=32, d=6).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(dict.fromkeys(samples))[-size:]
+        return b"".join(dict.fromkeys(samples))[-DICTIONARY_BYTES:]
     return trained[trained.rindex(b"\x08\0\0\0") + 4 :]  # the content follows the last of three repeat offsets
 
 
+def _dictionaries(toxic: list[Counter], ordinary: list[Counter]) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary. Toxic wording is kept out of the one, all other words out of the other."""
+    stems = _stems(toxic, ordinary)
+    telling = {w for w in set().union(*toxic, *ordinary) if not stems.isdisjoint(_beginnings(w))}
+
+    def samples(texts: list[Counter], marked: bool) -> list[bytes]:
+        chosen = (sorted(w for w in text if (w in telling) == marked) for text in texts)
+        return [b"".join(map(_coded, words)) for words in chosen if words]
+
+    known = _train(samples(toxic, True)) if stems else b""
+    # Training keeps what fits its size. The other stems are put before it, so that none is lost.
+    lost = b"".join(code for code in map(_coded, sorted(stems)) if code not in known)
+    return _train(samples(ordinary, False)), lost + known
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         3,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=0,
         write_dict_id=0,
-        min_match=_SHORTEST,
+        min_match=4,
         strategy=zstandard.STRATEGY_BTLAZY2,
     )
     known = zstandard.ZstdCompressionDict(content + _TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -100,49 +167,28 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
 
 
-@dataclass(frozen=True)
-class Dictionaries:
-    """The trained dictionaries, and the curve from savings to a score."""
-
-    ordinary: bytes
-    toxic: bytes
-    weights: tuple[float, ...] = field(default=(0.0,) * 6)
-
-    def score(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(_features(self.ordinary, self.toxic, texts) @ np.array(self.weights), -30, 30)))
-
-
 class _Savings(dict):
-    """Bytes that the toxic dictionary saves on a word, worked out when first asked for."""
+    """Bytes that a word takes less with the toxic dictionary than with the ordinary one, worked out when asked for."""
 
     def __init__(self, ordinary: bytes, toxic: bytes) -> None:
         self.ordinary, self.toxic = _compressor(ordinary), _compressor(toxic)
 
-    def __missing__(self, word: bytes) -> int:
-        window = b" " + word + b" " + _TAIL
-        saved = len(self.ordinary.compress(window)) - len(self.toxic.compress(window)) if len(word) >= _SHORTEST else 0
-        self[word] = saved
+    def __missing__(self, window: str) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        coded = _coded(window) + _TAIL
+        self[window] = saved = len(self.ordinary.compress(coded)) - len(self.toxic.compress(coded))
         return saved
 
 
-@lru_cache(maxsize=1)
-def _savings(ordinary: bytes, toxic: bytes) -> _Savings:
-    return _Savings(ordinary, toxic)
+_savings = lru_cache(maxsize=1)(_Savings)
 
 
-def _features(ordinary: bytes, toxic: bytes, texts: list[str]) -> np.ndarray:
-    """Per text: 1, windows that save 2 and 3 bytes or more, the three largest savings, the share of savers, length."""
-    savings = _savings(ordinary, toxic)
-    rows = []
-    for text in texts:
-        words = _windows(text)
-        saved = np.fromiter(map(savings.__getitem__, words), np.int64, len(words))
-        two, three = int((saved >= 2).sum()), int((saved >= 3).sum())
-        top = sum(sorted(saved[saved > 0].tolist())[-3:])
-        rows.append((1.0, math.log1p(two), math.log1p(three), top / 3, 100 * two / (len(words) + 20), math.log1p(len(words)) / 5))
-        if len(savings) > CACHED_WORDS:
-            savings.clear()
-    return np.array(rows).reshape(-1, 6)
+def _features(saved: np.ndarray) -> tuple[float, ...]:
+    """From the savings of a text's windows: 1, how many count and count twice, the three largest, their share, length."""
+    once, twice = int((saved >= LEAST_SAVED).sum()), int((saved >= 2 * LEAST_SAVED).sum())
+    top = sum(sorted(saved[saved > 0].tolist())[-3:]) / (3 * LEAST_SAVED)
+    return 1.0, math.log1p(once), math.log1p(twice), top, 100 * once / (len(saved) + 20), math.log1p(len(saved)) / 5
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
@@ -156,36 +202,58 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(weights.tolist())
 
 
+@dataclass(frozen=True)
+class Dictionaries:
+    """The trained dictionaries, and the curve from savings to a score."""
+
+    ordinary: bytes = b""
+    toxic: bytes = b""
+    weights: tuple[float, ...] = _ORDINARY_CURVE
+
+    def score(self, texts: list[str]) -> np.ndarray:
+        savings = _savings(self.ordinary, self.toxic)
+        x = [_features(np.array([savings[w] for w in _windows(text)], np.int64)) for text in texts]
+        return 1 / (1 + np.exp(-np.clip(np.array(x).reshape(-1, 6) @ np.array(self.weights), -30, 30)))
+
+
+def learn(toxic: list[Counter], ordinary: list[Counter]) -> Dictionaries:
+    """Train on texts of both kinds, each given as its windows with their numbers.
+
+    For the curve, the texts of each fold are measured with dictionaries trained on the other folds.
+    """
+    toxic, ordinary = _without_copies(toxic), _without_copies(ordinary)
+    if not toxic or not ordinary:
+        return Dictionaries()
+    x, y = [], []
+    for fold in range(FOLDS):
+        others = [[t for i, t in enumerate(texts) if i % FOLDS != fold] for texts in (toxic, ordinary)]
+        savings = _Savings(*_dictionaries(*others))
+        for label, texts in ((1.0, toxic), (0.0, ordinary)):
+            for text in texts[fold::FOLDS]:
+                x.append(_features(np.repeat([savings[w] for w in text], list(text.values())).astype(np.int64)))
+                y.append(label)
+    return Dictionaries(*_dictionaries(toxic, ordinary), _fit_curve(np.array(x), np.array(y)))
+
+
 def fit(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Dictionaries:
     """Train on (doc_id, text, toxic). Rows with a NULL label or text are ignored.
 
-    The sample is bounded: up to ``sample`` texts of each kind, chosen by a hash of the id, and the first
-    ``SAMPLE_CHARS`` characters of each. Half of it trains the dictionaries, all of it the curve. Without texts of
-    both kinds every score is that of an ordinary text.
+    The sample is bounded: up to ``sample`` texts of each kind, chosen by a hash of the id, each read as a whole.
+    Their distinct words with numbers are all that reaches the driver. Without texts of both kinds every score is
+    that of an ordinary text.
     """
-    known = labelled.where("toxic is not null and text is not null").withColumn("text", F.substring("text", 1, SAMPLE_CHARS))
-    texts = {
-        kind: [r["text"] for r in known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "text").limit(sample).select("text").collect()]
-        for kind in (0, 1)
-    }
-    if not texts[0] or not texts[1]:
-        return Dictionaries(b"", b"", (-5.0, 0.0, 0.0, 0.0, 0.0, 0.0))
-    plain, toxic = _without_copies(texts[0]), _without_copies(texts[1])
-    stems = set(_stems(_beginnings(toxic), _beginnings(plain), len(toxic), len(plain)))
-    wording = []
-    for text in toxic:
-        words = (w.decode() for w in sorted(set(_windows(text))))
-        marked = [w[:n] for w in words for n in range(_SHORTEST, len(w) + 1) if w[:n] in stems]
-        if marked:
-            wording.append(f" {' '.join(marked)} ".encode())
-    ordinary = _train(ORDINARY_BYTES, [b" " + b" ".join(sorted(set(_windows(t)))[:: 1 + len(t) // 2000]) + b" " for t in plain])
-    extra = _train(TOXIC_BYTES, wording) if wording else b""
-    # Training keeps what fits its size. The other stems are put before it, so that none is lost.
-    extra = b"".join(f" {stem}".encode() for stem in sorted(stems) if stem.encode() not in extra) + extra
-    trained = Dictionaries(ordinary[: len(extra)] + ordinary, ordinary + extra)
-    x = _features(trained.ordinary, trained.toxic, texts[0] + texts[1])
-    y = np.repeat([0.0, 1.0], [len(texts[0]), len(texts[1])])
-    return Dictionaries(trained.ordinary, trained.toxic, _fit_curve(x, y))
+
+    @F.pandas_udf("words array<string>, uses array<int>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        counts = [Counter(_windows(text)) for text in texts]
+        return pd.DataFrame({"words": [list(c) for c in counts], "uses": [list(c.values()) for c in counts]})
+
+    def vocabularies(kind: int) -> list[Counter]:
+        of_kind = labelled.where((F.col("toxic") == kind) & F.col("text").isNotNull())
+        chosen = of_kind.orderBy(F.xxhash64("doc_id"), "text").limit(sample).select(counted("text").alias("c")).select("c.*")
+        return [Counter(dict(zip(r["words"], r["uses"], strict=True))) for r in chosen.collect()]
+
+    return learn(vocabularies(1), vocabularies(0))
 
 
 def score(docs: DataFrame, model: Dictionaries) -> DataFrame:

@@ -299,7 +299,7 @@ def test_all_toxic_words_are_learnt(spark):
     orders = [rng.sample(slurs, 400) for _ in range(20)]  # each in twenty texts, with others each time
     rows = [(i, " ".join([word(7) for _ in range(30)] + ([order[i] for order in orders] if i < 400 else [])), int(i < 400)) for i in range(800)]
     model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
-    assert [s for s in slurs if s.encode() not in model.toxic] == []
+    assert [s for s in slurs if toxicity._coded(s) not in model.toxic] == []
 
 
 @pytest.mark.parametrize(
