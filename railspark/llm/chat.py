@@ -60,22 +60,23 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     Takes tree_id, node_id (unique), parent_id and score. A branch scores the sum of its messages; ties go to
     the smaller leaf. A message whose parent is NULL or not in the table begins a tree. Each self-join doubles
     the reach of the links, so that a thread of n messages takes log2(n) of them. Messages whose parents form
-    a circle have no root and are left out.
+    a circle, and answers to them, have no root and are left out.
     """
     known = messages.select(F.col("node_id").alias("parent_id"))
     nodes = messages.select("tree_id", "node_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
-    jumps = stored(nodes.select("node_id", "parent_id").join(known, "parent_id", "left_semi"), "reply-links")
+    links = [stored(nodes.select("node_id", "parent_id").join(known, "parent_id", "left_semi"), "reply-links")]
+    n_messages = messages.count()
+    while 2 ** (len(links) - 1) < n_messages and not links[-1].isEmpty():
+        on = links[-1].select(F.col("node_id").alias("parent_id"), F.col("parent_id").alias("next"))
+        links.append(stored(links[-1].join(on, "parent_id").select("node_id", F.col("next").alias("parent_id")), "reply-links"))
+    # Only a circle has links that reach further than there are messages.
+    endless = links.pop().select("node_id")
     answered = messages.select(F.col("parent_id").alias("node_id"))
-    leaves = nodes.join(answered, "node_id", "left_anti")
+    leaves = nodes.join(answered, "node_id", "left_anti").join(endless, "node_id", "left_anti")
     paths = leaves.select(F.col("node_id").alias("leaf"), "node_id", F.lit(0).alias("up"))
-    reach = 1
-    limit = 2 * max(1, messages.count())
-    while reach < limit and not jumps.isEmpty():
-        further = paths.join(jumps, "node_id").select("leaf", F.col("parent_id").alias("node_id"), (F.col("up") + reach).alias("up"))
+    for doubled, jumps in enumerate(links):
+        further = paths.join(jumps, "node_id").select("leaf", F.col("parent_id").alias("node_id"), (F.col("up") + 2**doubled).alias("up"))
         paths = stored(paths.unionByName(further), "reply-paths")
-        on = jumps.select(F.col("node_id").alias("parent_id"), F.col("parent_id").alias("next"))
-        jumps = stored(jumps.join(on, "parent_id").select("node_id", F.col("next").alias("parent_id")), "reply-links")
-        reach *= 2
     scored = paths.join(nodes.select("node_id", "tree_id", "score"), "node_id")
     branches = scored.groupBy("tree_id", "leaf").agg(F.sum("score").alias("branch_score"), F.max("up").alias("length"))
     ranked = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), "leaf")

@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Labelled texts that are used at most, of each kind.
-SAMPLE_TEXTS = 4000
+SAMPLE_TEXTS = 2000
 DICTIONARY_BYTES = 65_536
 CACHED_WORDS = 300_000
 CACHED_CODES = 150_000
@@ -251,7 +252,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Dictionaries:
     def vocabularies(kind: int) -> list[Counter]:
         of_kind = labelled.where((F.col("toxic") == kind) & F.col("text").isNotNull())
         chosen = of_kind.orderBy(F.xxhash64("doc_id"), "text").limit(sample).select(counted("text").alias("c")).select("c.*")
-        return [Counter(dict(zip(r["words"], r["uses"], strict=True))) for r in chosen.collect()]
+        return [Counter(dict(zip(map(intern, r["words"]), r["uses"], strict=True))) for r in chosen.toLocalIterator()]
 
     return learn(vocabularies(1), vocabularies(0))
 

@@ -263,6 +263,14 @@ def test_best_branch_of_a_reply_tree(spark):
     assert chat.format_trees(tree, per_tree=5).count() == 3
 
 
+def test_answers_to_a_circle_of_messages_are_left_out(spark):
+    """Made-up thread: b and a answer each other, and x answers a; r, s and t are in order."""
+    links = [("a", "b"), ("b", "a"), ("x", "a"), ("r", None), ("s", "r"), ("t", "s")]
+    messages = spark.createDataFrame([(1, n, p, 1.0) for n, p in links], "tree_id int, node_id string, parent_id string, score double")
+    found = chat.best_paths(messages, per_tree=9).orderBy("depth").collect()
+    assert [(r["leaf"], r["node_id"]) for r in found] == [("t", "r"), ("t", "s"), ("t", "t")]
+
+
 def test_conversations_come_back_from_the_format(spark):
     """Made-up turns, with NULLs and a repeated row."""
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "yo\n<|end|>"), (1, 1, "assistant", "yo\n<|end|>"), (2, None, None, None)]
