@@ -37,7 +37,9 @@ def word_hashes(text: bytes, spans: tuple[np.ndarray, np.ndarray] | None = None)
     place = np.arange(len(raw)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(raw)]])))
     values = (raw.astype(np.uint64) + np.uint64(1)) * _FACTORS[(place // _POSITIONS) % 8, place % _POSITIONS]
     if len(raw) > _POSITIONS * 8 and (ends - starts).max() > _POSITIONS * 8:
-        values = mix(values + (place // (_POSITIONS * 8)).astype(np.uint64))
+        # The factors repeat in a long word. Only bytes from there on are mixed, so that shorter words beside it keep theirs.
+        far = place >= _POSITIONS * 8
+        values[far] = mix(values[far] + (place[far] // (_POSITIONS * 8)).astype(np.uint64))
     values[_SPACE[raw]] = 0
     return mix(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))
 

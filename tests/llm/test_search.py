@@ -60,6 +60,15 @@ def test_answers_equal_scoring_every_document(spark, rows, monkeypatch, top, blo
     assert sorted(map(tuple, found.collect()), key=repr) == ranked(docs, items, top)
 
 
+def test_a_very_long_word_leaves_the_words_beside_it_findable(spark):
+    """Made-up texts; the long word is one whole token, as in encoded data."""
+    docs = [(1, "rare find", 1, "own"), (2, "rare " + "x" * 600, 1, "own"), (3, "other " + "x" * 600 + "y", 1, "own")]
+    items = [(0, "a rare find", "own"), (1, "x" * 600, "own")]
+    for block in (4 << 20, 1):  # all documents together, and each by itself
+        found = search.best_documents(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS), 10, block)
+        assert sorted(map(tuple, found.collect()), key=repr) == ranked(docs, items, 10)
+
+
 def test_joint_maxima_tighten_the_bound():
     joint = np.array([[5, 7], [7, 6]])
     assert search.reach([5, 6, 9], [0, 1, -1], joint) == [0, 5, 7, 16]
