@@ -40,3 +40,14 @@ def test_day_filter_prunes_bronze_partitions(spark, out_dir):
 def test_newest_file_choice_does_not_shuffle_runs(spark):
     text = plan(jobs.read_runs(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_runs_are_not_shuffled_however_large_their_table(spark):
+    """With no table small enough to broadcast by its estimated size, as on large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.read_runs(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
