@@ -1,6 +1,6 @@
 """Staging: nested run records stored as JSON text, one folder per service day.
 
-Records are written as JSON Lines (one record per line) under
+Records are written as gzipped JSON Lines (one record per line) under
 ``file_day=<day>/``; writing a day replaces only that day's folder.  Read
 them back with the fixed schema: reading JSON Lines as multi-line JSON
 would silently keep only the first record of each file.
@@ -18,17 +18,25 @@ from railspark.sources.landing import READ_RUNS_VIEW_SQL
 # Staged instants keep their microseconds.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Runs in one file at most: a gzipped file is read whole by one task.
+MAX_RUNS_PER_FILE = 50_000
+
 STAGED = StructType(list(schemas.LANDED_RUN.fields) + [StructField("file_day", DateType())])
 
 
 def write_staging(runs_of_days: DataFrame, path: str) -> None:
-    """Write each record unchanged as one UTF-8 JSON line, one folder per file_day."""
+    """Write each record unchanged as one UTF-8 JSON line, one folder per file_day.
+
+    Field names are repeated at every stop, so the files take a small part of the text's size when compressed.
+    """
     (
         runs_of_days.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("encoding", "UTF-8")
         .option("timestampFormat", TIME_FORMAT)
         .option("ignoreNullFields", "false")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", MAX_RUNS_PER_FILE)
         .partitionBy("file_day")
         .json(path)
     )

@@ -1,5 +1,6 @@
 """Storage behaviour: partition replacement, round trips, merges and guarded refreshes."""
 
+import glob
 import hashlib
 import os
 
@@ -83,6 +84,12 @@ def test_staging_round_trip_keeps_everything(spark, out_dir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, runs.collect()))
 
 
+def test_staged_text_is_compressed(spark, out_dir):
+    staging.write_staging(landing.read_runs(runs_df(spark, [run(1, [stop("A")] * 200)])), out_dir)
+    files = glob.glob(f"{out_dir}/file_day=*/part-*")
+    assert files and all(os.path.getsize(f) < 4000 for f in files)  # over 50,000 as plain text
+
+
 def test_merge_keeps_highest_version_and_is_idempotent(spark, out_dir):
     later = LANDED.replace(day=20)
     rows = [
