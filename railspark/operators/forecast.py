@@ -49,20 +49,47 @@ LEVELS = [
 ]
 
 
-def _observed_stops(current: DataFrame) -> DataFrame:
+def observed_runs(runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Run records with what the forecast needs: where they end, and ``calls``, their observed stops with a delay.
+
+    One record stays one row, a fraction of its size. Every function here that takes runs also takes these.
+    """
     rows = F.col("timeTableRows")
     last = F.try_element_at(rows, F.lit(-1))
-    return current.select(
-        F.to_date("departureDate").alias("day"),
+    placed = F.transform(
+        rows,
+        lambda s, i: F.struct(
+            i.alias("seq"),
+            s["stationShortCode"].alias("stationShortCode"),
+            F.when(is_observed(s["actualTime"]), s["differenceInMinutes"]).alias("differenceInMinutes"),
+        ),
+    )
+    return runs.select(
         "departureDate",
         "trainNumber",
         "trainType",
+        *keep,
         last["stationShortCode"].alias("destination"),
         F.when(is_observed(last["actualTime"]), last["differenceInMinutes"]).alias("final_delay"),
         running_condition().alias("running"),
         F.size(rows).alias("n_stops"),
-        F.posexplode(rows).alias("seq", "s"),
-    ).where(is_observed(F.col("s.actualTime")) & F.col("s.differenceInMinutes").isNotNull())
+        F.filter(placed, lambda s: s["differenceInMinutes"].isNotNull()).alias("calls"),
+    )
+
+
+def _observed_stops(current: DataFrame) -> DataFrame:
+    runs = current if "calls" in current.columns else observed_runs(current)
+    return runs.select(
+        F.to_date("departureDate").alias("day"),
+        "departureDate",
+        "trainNumber",
+        "trainType",
+        "destination",
+        "final_delay",
+        "running",
+        "n_stops",
+        F.explode("calls").alias("s"),
+    ).withColumn("seq", F.col("s.seq"))
 
 
 def training_examples(current: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from railspark import jobs
-from railspark.operators import forecast
+from railspark.operators import forecast, live
 
 
 def brute_force(examples, positions):
@@ -88,3 +88,12 @@ def test_forecast_uses_only_earlier_days(spark):
     first_day = current.agg(F.min("departureDate")).first()[0]
     early = jobs.final_delay_forecast(spark, data_dir("sf0.01")).where(F.col("departureDate") == first_day).collect()
     assert all(r.basis == "persistence" and r.history_examples == 0 for r in early)
+
+
+def test_stored_runs_of_the_forecast_hold_no_nested_stop_records(spark):
+    """The forecast works on a short form of each run, made before the latest version is chosen."""
+    runs = jobs.current_day_runs(spark, data_dir("sf0.001"))
+    short = live.current_runs(forecast.observed_runs(runs, keep=("version", "landed_at")))
+    assert "timeTableRows" not in short.columns
+    whole = forecast.final_delay_forecast(jobs.current(spark, data_dir("sf0.001"))).collect()
+    assert whole and sorted(whole) == sorted(forecast.final_delay_forecast(short).collect())
