@@ -17,6 +17,9 @@ from railspark.plans.sizing import lookup
 # Passenger train types drawn on the route map.
 PASSENGER_TYPES = ["IC", "S", "P", "MUS", "AE"]
 
+# What the route queries need of a stop.
+CALL_FIELDS = ("stationShortCode", "type", "commercialStop", "scheduledTime", "actualTime", "differenceInMinutes")
+
 
 def station_coords(stations: DataFrame) -> DataFrame:
     """Codes of all countries with usable coordinates (not NULL, not zero)."""

@@ -1,6 +1,7 @@
 """Physical plans: lookups broadcast, day filters prune, hot keys cut map-side, no Python."""
 
 from railspark import jobs
+from railspark.operators import live
 from railspark.sources import bronze, landing, tables
 
 from conftest import data_dir
@@ -51,3 +52,10 @@ def test_runs_are_not_shuffled_however_large_their_table(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_live_trains_shuffle_no_stops_of_runs(spark):
+    runs = jobs.current_day_runs(spark, data_dir("sf0.001"))
+    summary = live.current_summary(runs)
+    assert "timeTableRows" not in plan(summary).split("Exchange hashpartitioning")[0]
+    assert sorted(summary.collect()) == sorted(live.run_summary(live.current_runs(runs)).collect())
