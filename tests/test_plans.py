@@ -59,3 +59,12 @@ def test_live_trains_shuffle_no_stops_of_runs(spark):
     summary = live.current_summary(runs)
     assert "timeTableRows" not in plan(summary).split("Exchange hashpartitioning")[0]
     assert sorted(summary.collect()) == sorted(live.run_summary(live.current_runs(runs)).collect())
+
+
+def test_bronze_is_written_without_keeping_the_unfolded_stops(spark, out_dir, monkeypatch):
+    """A run record takes far less room than its stops, so it is read again rather than the stops being kept."""
+    plans, write = [], bronze._write_days
+    monkeypatch.setattr(bronze, "_write_days", lambda df, *rest: (plans.append(plan(df)), write(df, *rest)))
+    runs = landing.read_runs(tables.train_runs(spark, data_dir("sf0.001")))
+    bronze.ingest_runs_bronze(runs, f"{out_dir}/b", f"{out_dir}/q")
+    assert len(plans) == 2 and not any("InMemoryTableScan" in text for text in plans)
