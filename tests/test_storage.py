@@ -124,6 +124,22 @@ def test_refresh_raw_keeps_old_tables_on_key_failure(spark, out_dir):
     assert spark.table("raw.dim_trains").count() == 1
 
 
+def test_stops_of_a_run_are_stored_side_by_side(spark, out_dir):
+    wh = warehouse.Warehouse(spark, f"{out_dir}/wh")
+    codes = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF"]
+    warehouse.ingest(wh, runs_df(spark, [run(n, [stop(c) for c in codes]) for n in range(1, 9)]), stations_df(spark, []))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        warehouse.refresh_raw(wh)
+    finally:
+        spark.conf.set(setting, before)
+    fact = wh.table("raw", "fact_train_stops")
+    assert fact.count() == 48
+    assert fact.select("train_key", F.input_file_name()).distinct().count() == 8
+
+
 def test_build_warehouse_checks_pass_and_layers_rebuild(spark, out_dir):
     report = jobs.build_warehouse(spark, data_dir("sf0.001"), location=out_dir).collect()
     assert len(report) == 27 and all(r.failures == 0 for r in report)
