@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.text import stored
+from railspark.llm.text import split_by_id, stored
 
 BUCKET_BYTES = 4_000_000
 
@@ -84,6 +84,9 @@ def repeated_places(docs: DataFrame, windows: Windows) -> DataFrame:
     """
     # The smaller sides are stored, so that Spark can split a frequent key of the larger ones among tasks.
     rows = stored(_places(docs, windows), "places")
+    # Most keys occur once. Counting takes the keys alone, and all later steps only see the others.
+    often = stored(rows.groupBy("key").count().where("count > 1").select("key"), "frequent-keys")
+    rows = stored(rows.join(often, "key", "left_semi"), "frequent-places")
     place = F.struct("doc_id", "place")
     mixed = rows.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high")
     mixed = stored(mixed.select("key", F.lit(True).alias("mixed")), "mixed-keys")
@@ -96,8 +99,8 @@ def repeated_places(docs: DataFrame, windows: Windows) -> DataFrame:
 def _with_found(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
     """doc_id, text and ``found``, the given columns of its places, of every document that has places."""
     per_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("found")).withColumnRenamed("doc_id", "_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return texts.select("doc_id", "text", "found")
+    texts, _ = split_by_id(docs.select(F.col("doc_id").cast("long"), "text"), places)
+    return texts.join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id"))).select("doc_id", "text", "found")
 
 
 def _repeated_by_hash(docs: DataFrame, places: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:
@@ -132,7 +135,7 @@ def resolve(
     too much text for a bucket are left to hashes of their windows; ``keep_first`` says whether ``repeated`` leaves out
     the earliest of equal windows.
     """
-    wanted = places.where("first and mixed").select("doc_id", "key", "place").distinct()
+    wanted = stored(places.where("first and mixed").select("doc_id", "key", "place").distinct(), "mixed-places")
     size = np.dtype(windows.symbols(b"").dtype).itemsize
     sizes = wanted.groupBy("key").agg(F.sum((F.col("place") % 256 + windows.length) * size).alias("n_bytes"))
     total, largest = sizes.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
@@ -180,8 +183,9 @@ def resolve(
 def with_runs(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """doc_id, text and ``runs``, the marked runs of windows (start, stop) of each document; NULL where there are none."""
     runs = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs")).withColumnRenamed("doc_id", "_id")
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return docs.select(F.col("doc_id").cast("long"), "text").join(runs, same, "left").select("doc_id", "text", "runs")
+    marked, others = split_by_id(docs.select(F.col("doc_id").cast("long"), "text"), marks)
+    found = marked.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "text", "runs")
+    return found.unionByName(others, allowMissingColumns=True)
 
 
 def whole(places: DataFrame) -> DataFrame:

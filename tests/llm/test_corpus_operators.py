@@ -130,6 +130,24 @@ def without_repeated_lines(texts):
     return expected
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    """With no table small enough to broadcast by its estimated size, as on large tables."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    docs = spark.range(50).selectExpr("id as doc_id", "concat('text ', id) as text").coalesce(1)
+    marks = spark.createDataFrame([(3, 0, 1)], "doc_id long, start long, stop long")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = repeats.with_runs(docs, marks)
+        assert [r.doc_id for r in rows.where("runs is not null").collect()] == [3]
+        assert rows.count() == 50
+        assert rows.where("runs is null").select(F.spark_partition_id()).distinct().count() == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_runs_of_lines_that_occur_earlier_are_removed(docs, texts):
     assert by_id(lines.remove_repeated_lines(docs), "n_removed", "kept") == without_repeated_lines(texts)
 
