@@ -1,5 +1,7 @@
 """Physical plans: lookups broadcast, day filters prune, hot keys cut map-side, no Python."""
 
+import pytest
+
 from railspark import jobs
 from railspark.operators import live
 from railspark.sources import bronze, landing, tables
@@ -54,6 +56,35 @@ def test_runs_are_not_shuffled_however_large_their_table(spark):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_runs_are_read_in_parts_that_fit_memory(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for asked, used in (("128m", str(tables.RUN_SPLIT_BYTES)), ("1m", "1m")):
+            spark.conf.set(setting, asked)
+            tables.train_runs(spark, data_dir("sf0.001"))
+            assert spark.conf.get(setting) == used
+    finally:
+        spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        jobs.station_detail,
+    ],
+)
+def test_queries_join_no_runs_by_shuffling_them(spark, query):
+    """With no table small enough to broadcast by its estimated size, as on large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(query(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [landed_file" not in text
+
+
 def test_live_trains_shuffle_no_stops_of_runs(spark):
     runs = jobs.current_day_runs(spark, data_dir("sf0.001"))
     summary = live.current_summary(runs)
