@@ -73,6 +73,7 @@ def test_runs_are_read_in_parts_that_fit_memory(spark):
     [
         jobs.station_detail,
         jobs.check_relationships,
+        jobs.dim_trains,
     ],
 )
 def test_queries_join_no_runs_by_shuffling_them(spark, query):
