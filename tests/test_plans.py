@@ -76,6 +76,7 @@ def test_runs_are_read_in_parts_that_fit_memory(spark):
         jobs.dim_trains,
         jobs.route_punctuality,
         jobs.route_stops,
+        jobs.disruptions,
     ],
 )
 def test_queries_join_no_runs_by_shuffling_them(spark, query):
