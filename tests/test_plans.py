@@ -79,6 +79,7 @@ def test_runs_are_read_in_parts_that_fit_memory(spark):
         jobs.disruptions,
         jobs.filter_live,
         jobs.live_trains,
+        jobs.sampled_delay_histogram,
     ],
 )
 def test_queries_join_no_runs_by_shuffling_them(spark, query):
