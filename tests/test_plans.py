@@ -80,6 +80,7 @@ def test_runs_are_read_in_parts_that_fit_memory(spark):
         jobs.filter_live,
         jobs.live_trains,
         jobs.sampled_delay_histogram,
+        jobs.check_accepted_values,
     ],
 )
 def test_queries_join_no_runs_by_shuffling_them(spark, query):
