@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from railspark.llm.components import components
 from railspark.llm.hashing import mix, runs_of, word_hashes
-from railspark.llm.text import split_by_id, stored, without_ids
+from railspark.llm.text import in_small_batches, split_by_id, stored, without_ids
 
 # 32 bands of 6 bins miss a pair of similarity 0.85 once in 3 million times, one of 0.8 once in 16,000.
 BANDS = 32
@@ -84,7 +84,7 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands"])
 
     schema = "doc_id long, n_shingles long, set_key binary, bands array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -102,7 +102,8 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part[owner[low:high], column[low:high] - at] = 1
         common += part @ part.T
     sizes = np.array([len(s) for s in sets], np.float64)
-    near = (100 + percent) * common.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
+    # Row by row, so that the wider numbers are never held for all pairs at once.
+    near = np.array([(100 + percent) * row.astype(np.float64) >= percent * (size + sizes) for row, size in zip(common, sizes, strict=True)])
     np.fill_diagonal(near, True)
     label = np.arange(len(sets))
     while True:
@@ -135,7 +136,7 @@ def _verified_links(docs: DataFrame, families: DataFrame, words: int, percent: i
         joined = first != np.arange(len(ids))
         return pa.table({"a": ids[joined], "b": ids[first[joined]]})
 
-    members, _ = split_by_id(docs.select("doc_id", "text"), placed)
+    members, _ = split_by_id(in_small_batches(docs).select("doc_id", "text"), placed)
     sets = placed.join(members, "doc_id").select("doc_id", "component", "n_blocks", "own", "text")
     sets = sets.mapInArrow(to_sets, "doc_id long, component long, n_blocks int, own int, items binary")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))

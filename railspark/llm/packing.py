@@ -21,12 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.llm.text import stored
+from railspark.llm.text import in_small_batches, stored
 
 CAPACITY = 4096
 END_ID = 2
 SALTS = 256
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -103,7 +103,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=False)]
                 yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
 
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(cut, schema)
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+    return texts.mapInArrow(cut, schema)
 
 
 def pack_histogram(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[tuple[int, int]]]]:

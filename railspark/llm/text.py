@@ -10,12 +10,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.session import new_output_dir
+from railspark.session import at_most, new_output_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 # Bits that stand for a set of ids, a power of two: at most 8 MB, however many ids there are.
 ID_BITS = 1 << 26
+BATCH_ROWS = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The documents, for Python workers to read ``BATCH_ROWS`` at a time.
+
+    Spark's usual batch of 10,000 rows is meant for narrow rows. Of whole texts it takes tens of megabytes, held
+    several times over in every task.
+    """
+    at_most(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs
 
 
 def words(text: Column) -> Column:

@@ -24,11 +24,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railspark.llm.text import in_small_batches
+
 # Labelled texts that are used at most, of each kind.
 SAMPLE_TEXTS = 2000
 DICTIONARY_BYTES = 65_536
-CACHED_WORDS = 300_000
-CACHED_CODES = 150_000
+CACHED_WORDS = 100_000
+CACHED_CODES = 50_000
 TOXIC_SCORE = 0.7
 # A beginning is toxic wording when it is so many times as frequent in toxic texts.
 TIMES_AS_FREQUENT = 12
@@ -251,7 +253,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Dictionaries:
 
     def vocabularies(kind: int) -> list[Counter]:
         of_kind = labelled.where((F.col("toxic") == kind) & F.col("text").isNotNull())
-        chosen = of_kind.orderBy(F.xxhash64("doc_id"), "text").limit(sample).select(counted("text").alias("c")).select("c.*")
+        chosen = in_small_batches(of_kind).orderBy(F.xxhash64("doc_id"), "text").limit(sample).select(counted("text").alias("c")).select("c.*")
         return [Counter(dict(zip(map(intern, r["words"]), r["uses"], strict=True))) for r in chosen.toLocalIterator()]
 
     return learn(vocabularies(1), vocabularies(0))
@@ -266,7 +268,7 @@ def score(docs: DataFrame, model: Dictionaries) -> DataFrame:
         for texts in batches:
             yield pd.Series(shared.value.score(texts.tolist()))
 
-    return docs.withColumn("score", scored(F.coalesce("text", F.lit(""))))
+    return in_small_batches(docs).withColumn("score", scored(F.coalesce("text", F.lit(""))))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

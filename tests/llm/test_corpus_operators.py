@@ -148,6 +148,17 @@ def test_texts_without_repeats_are_not_shuffled(spark):
             spark.conf.set(name, value)
 
 
+def test_python_reads_few_texts_at_a_time(spark, docs):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "10000")
+        near.near_duplicates(docs)
+        assert spark.conf.get(setting) == str(text.BATCH_ROWS)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_runs_of_lines_that_occur_earlier_are_removed(docs, texts):
     assert by_id(lines.remove_repeated_lines(docs), "n_removed", "kept") == without_repeated_lines(texts)
 
