@@ -83,6 +83,7 @@ def test_runs_are_read_in_parts_that_fit_memory(spark):
         jobs.check_accepted_values,
         jobs.dim_date,
         jobs.route_path,
+        jobs.disruption_status,
     ],
 )
 def test_queries_join_no_runs_by_shuffling_them(spark, query):
