@@ -84,6 +84,7 @@ def test_runs_are_read_in_parts_that_fit_memory(spark):
         jobs.dim_date,
         jobs.route_path,
         jobs.disruption_status,
+        jobs.delay_band,
     ],
 )
 def test_queries_join_no_runs_by_shuffling_them(spark, query):
