@@ -9,10 +9,12 @@ among those of equal length.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,48 +29,61 @@ CAPACITY = 4096
 END_ID = 2
 SALTS = 256
 CACHED_WORDS = 500_000
+# Tokenizers that part words from punctuation do so here, whatever follows.
+WORD_END = "([A-Za-z])([.,;:!?])"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordTokenizer:
     """Token ids of many texts at once, each distinct word being tokenised once.
 
-    Splits at blanks and line feeds, which the tokenizer never joins over, and keeps the ids of up to
-    ``CACHED_WORDS`` words between batches.
+    Splits at blanks and line feeds and before the punctuation that ends a word, none of which the tokenizer joins
+    over, and keeps the ids of up to ``CACHED_WORDS`` words between batches. Where the tokenizer ignores case, so do the
+    words kept.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.ignores_case = all(encode(letter) == encode(letter.lower()) for letter in string.ascii_uppercase)
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
         self.index: dict[str, int] = {}
         self.ids = np.zeros(0, np.int32)
-        self.bounds = np.zeros(1, np.int64)
+        self.bounds = np.zeros(1, np.int32)
 
     def _learn(self, words: list[str]) -> None:
         made = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in made for i in ids), np.int32)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(ids) for ids in made], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.int32)])
+        sizes = np.fromiter(map(len, made), np.int32, len(made))
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int32)])
+
+    def _plain(self, texts: pa.Array) -> pa.Array:
+        """The texts in lower case if that changes no id. Special tokens are told apart by case."""
+        lower = pc.ascii_lower(texts)
+        if not self.ignores_case or any(pc.any(pc.match_substring(lower, token)).as_py() for token in self.special):
+            return texts
+        return lower
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the bounds of each text in them. The texts hold no NULL."""
-        lists = pc.split_pattern_regex(texts.cast(pa.large_string()), "[ \n]+")
+        parted = pc.replace_substring_regex(texts.cast(pa.large_string()), WORD_END, r"\1 \2")
+        lists = pc.split_pattern_regex(self._plain(parted), "[ \n]+")
         coded = pc.list_flatten(lists).dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.index) + len(words) > CACHED_WORDS:
             self.forget()
         if fresh := [w for w in words if w not in self.index]:
             self._learn(fresh)
-        known = np.fromiter((self.index[w] for w in words), np.int64, len(words))
-        used = known[coded.indices.to_numpy()] if words else np.zeros(0, np.int64)
-        first, size = self.bounds[used], self.bounds[used + 1] - self.bounds[used]
-        ends = np.cumsum(size)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)]
-        return ids, np.concatenate([[0], ends])[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        known = pa.array(np.fromiter(map(self.index.__getitem__, words), np.int32, len(words)))
+        used = pa.LargeListArray.from_arrays(self.bounds.astype(np.int64), self.ids).take(known).take(coded.indices)
+        ends = used.offsets.to_numpy()
+        return used.flatten().to_numpy(), (ends - ends[0])[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=1)
@@ -88,8 +103,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _tokenizer(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
                 ids, bounds = encoder.encode(part.column(1))
                 rows = []
                 for doc, a, b in zip(part.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):

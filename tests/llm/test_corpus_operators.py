@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from railspark.llm import byte_index, chat, exact, ledger, lines, mixing, near, packing, repeats, text, toxicity, word_trees
+from railspark.llm import byte_index, chat, exact, ledger, lines, mixing, near, packing, queries, repeats, text, toxicity, word_trees
 
 DOCS = "doc_id long, text string, source string, size string, kept string"
 
@@ -261,6 +262,19 @@ def test_packing_places_every_token_once(docs, texts):
         assert at <= 64
 
 
+def test_words_are_tokenised_once_whatever_their_case_and_punctuation():
+    """Texts made up for the test; the ids are those of each text tokenised as a whole."""
+    coder = packing.WordTokenizer(queries.tokenizer_path())
+    texts = ["Harbour harbour, HARBOUR. harbour;\nharbour:x", "It's <|endoftext|> A.B.,C !?", "<|ENDOFTEXT|> harbour", "", "é, É.e\u0301!"]
+    for first in (0, 1):
+        ids, bounds = coder.encode(pa.array(texts)[first : first + 1])
+        assert ids.tolist() == coder.tokenizer.encode(texts[first], add_special_tokens=False).ids
+        assert first or len(coder.index) <= 5
+    ids, bounds = coder.encode(pa.array(texts))
+    whole = [coder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == whole
+
+
 def test_packing_fills_sequences():
     rng = random.Random(1)
     counts = Counter(min(4096, int(rng.lognormvariate(6, 1.2)) + 1) for _ in range(20_000))
