@@ -112,3 +112,7 @@ def test_bronze_is_written_without_keeping_the_unfolded_stops(spark, out_dir, mo
     runs = landing.read_runs(tables.train_runs(spark, data_dir("sf0.001")))
     bronze.ingest_runs_bronze(runs, f"{out_dir}/b", f"{out_dir}/q")
     assert len(plans) == 2 and not any("InMemoryTableScan" in text for text in plans)
+
+
+def test_disruptions_read_only_the_stop_fields_they_need(spark):
+    assert "commercialTrack" not in plan(jobs.disruptions(spark, data_dir("sf0.001")))
