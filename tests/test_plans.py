@@ -114,5 +114,6 @@ def test_bronze_is_written_without_keeping_the_unfolded_stops(spark, out_dir, mo
     assert len(plans) == 2 and not any("InMemoryTableScan" in text for text in plans)
 
 
-def test_disruptions_read_only_the_stop_fields_they_need(spark):
-    assert "commercialTrack" not in plan(jobs.disruptions(spark, data_dir("sf0.001")))
+@pytest.mark.parametrize("query", [jobs.disruptions, jobs.disruption_status])
+def test_disruptions_read_only_the_stop_fields_they_need(spark, query):
+    assert "commercialTrack" not in plan(query(spark, data_dir("sf0.001")))
