@@ -3,7 +3,7 @@
 import pytest
 
 from railspark import jobs
-from railspark.operators import live
+from railspark.operators import live, quality
 from railspark.sources import bronze, landing, tables
 
 from conftest import data_dir
@@ -117,3 +117,14 @@ def test_bronze_is_written_without_keeping_the_unfolded_stops(spark, out_dir, mo
 @pytest.mark.parametrize("query", [jobs.disruptions, jobs.disruption_status])
 def test_disruptions_read_only_the_stop_fields_they_need(spark, query):
     assert "commercialTrack" not in plan(query(spark, data_dir("sf0.001")))
+
+
+def test_repeated_keys_shuffle_one_row_per_run_unless_in_doubt(spark):
+    stops = spark.range(0, 4000, 1, 4).selectExpr("concat(id div 100, '_2024-03-12_S', id % 100, '_ARRIVAL') AS stop_id")
+    unique = quality.repeated_keys(stops, "stop_id")
+    assert unique.collect() == []
+    assert "Exchange hashpartitioning(stop_id" not in plan(unique).split("Initial Plan")[0]
+    again = stops.where("stop_id = '7_2024-03-12_S5_ARRIVAL'")
+    nulls = spark.sql("SELECT CAST(NULL AS STRING) AS stop_id FROM range(2)")
+    found = quality.repeated_keys(stops.unionByName(again).unionByName(again).unionByName(nulls), "stop_id")
+    assert [tuple(r) for r in found.collect()] == [("7_2024-03-12_S5_ARRIVAL", 3)]
